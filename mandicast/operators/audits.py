@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mandicast.config import REPORT_KEY
 from mandicast.functions.dates import date_status, parse_report_date
 from mandicast.operators.clean import exact_median
-from mandicast.operators.joins import join_small
+from mandicast.operators.joins import join_small, sized_broadcast
 
 
 def report_validation_summary(raw: DataFrame) -> DataFrame:
@@ -172,3 +172,55 @@ def latest_report_versions(reports: DataFrame) -> DataFrame:
         "_v.max_price",
         "_v.modal_price",
     )
+
+
+def _table_exists(spark, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def merge_report_versions(spark, incoming: DataFrame, path: str, replace: bool = False) -> None:
+    """Merge report lines into the current-reports table at ``path``.
+
+    The table is partitioned by report month. A merge reads only the months
+    the incoming lines touch (a null-safe semi join the scan prunes by),
+    keeps the latest version per key over old and new rows, and rewrites
+    just those months with dynamic partition overwrite. The merged rows are
+    checkpointed first, so the months being replaced are no longer read
+    while they are written. Merging the same lines twice changes nothing.
+    ``replace`` starts the table afresh from ``incoming``.
+    """
+    month = F.trunc("arrival_date", "month")
+    incoming = incoming.select(*[F.col(c) for c in incoming.columns])
+    if replace or not _table_exists(spark, path):
+        merged = latest_report_versions(incoming)
+        mode_option = "static"
+    else:
+        touched = incoming.select(month.alias("_m")).distinct()
+        current = spark.read.parquet(path)
+        current = current.join(
+            sized_broadcast(touched), current["report_month"].eqNullSafe(F.col("_m")), "left_semi"
+        ).drop("report_month")
+        merged = latest_report_versions(
+            current.unionByName(incoming.select(*current.columns))
+        )
+        mode_option = "dynamic"
+    merged = merged.withColumn("report_month", month).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode_option)
+        .partitionBy("report_month")
+        .parquet(path)
+    )
+
+
+def read_current_reports(spark, path: str) -> DataFrame:
+    """The current-reports table in key-then-value column order."""
+    return spark.read.parquet(path).select(
+        *REPORT_KEY, "batch_id", "received_at", "min_price", "max_price", "modal_price"
+    )

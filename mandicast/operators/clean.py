@@ -300,7 +300,7 @@ def filter_series_allowlist(
     if watchlists is None or list_name is None:
         return reports
     members = watchlist_members(watchlists, list_name).withColumnRenamed("commodity", key)
-    return reports.join(sized_broadcast(members), key, "left_semi")
+    return reports.join(sized_broadcast(members), key, "left_semi").select(*reports.columns)
 
 
 def filter_series_names(reports: DataFrame, names, key: str = "commodity") -> DataFrame:

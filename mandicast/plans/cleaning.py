@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mandicast.config import CLEAN_CUTOFF, DEFAULT_LIST
 from mandicast.operators import audits, clean
 from mandicast.plans import inputs
+from mandicast.session import job_output_dir
 from mandicast.sources.reports import ingest_reports as ingest, write_ingest
 
 
@@ -34,6 +35,14 @@ def ingest_job(
     return write_ingest(result, reports_path, quarantine_path)
 
 
+def ingest_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest without failing on bad dates, write the reports and quarantine
+    tables under the job folder and return the reports table as written."""
+    root = job_output_dir(spark, data_dir, "ingest")
+    ingest_job(spark, data_dir, f"{root}/reports", f"{root}/quarantine", strict=False)
+    return spark.read.parquet(f"{root}/reports")
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines whose date text is invalid, with that text."""
     return ingest(inputs.raw_reports(spark, data_dir), strict=False).quarantine
@@ -88,6 +97,15 @@ def upsert_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.latest_report_versions(inputs.reports(spark, data_dir))
 
 
+def upsert_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the folder's ingested reports into a current-reports table
+    under the job folder, one upload batch window at a time, and return the
+    merged table."""
+    path = job_output_dir(spark, data_dir, "current-reports")
+    audits.merge_report_versions(spark, inputs.reports(spark, data_dir), path, replace=True)
+    return audits.read_current_reports(spark, path)
+
+
 def report_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.report_validation_summary(inputs.raw_reports(spark, data_dir))
 

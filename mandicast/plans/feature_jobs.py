@@ -13,6 +13,7 @@ from mandicast.operators import features as feat
 from mandicast.operators.split import common_cutoff_split as cutoff_split
 from mandicast.operators.split import split_summary as summarize_split
 from mandicast.plans import inputs
+from mandicast.session import job_output_dir
 
 KEY = ["commodity", "arrival_date"]
 
@@ -62,6 +63,13 @@ def write_features(spark: SparkSession, data_dir: str, path: str, list_name: str
     build_features(spark, data_dir, list_name).write.mode("overwrite").parquet(path)
 
 
+def build_and_write_features(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Write the feature table under the job folder and return it as written."""
+    path = f"{job_output_dir(spark, data_dir, 'features')}/{list_name}"
+    write_features(spark, data_dir, path, list_name)
+    return spark.read.parquet(path)
+
+
 def drop_warmup_rows(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     return feat.warmup_counts(inputs.listed_daily(spark, data_dir, list_name))
 
@@ -79,8 +87,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_
 def chronological_split(
     spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST, test_fraction: float = TEST_FRACTION
 ) -> DataFrame:
+    """Per-series time split, persisted under the job folder so fitting
+    reads a fixed table rather than recomputing the window plan."""
+    path = f"{job_output_dir(spark, data_dir, 'split')}/{list_name}-{test_fraction}"
     split = inputs.listed_split(spark, data_dir, list_name, test_fraction)
-    return split.select(*KEY, "position", "n_series", "split")
+    split.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*KEY, "position", "n_series", "split")
 
 
 def split_summary(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:

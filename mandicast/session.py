@@ -57,3 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for job output"
         )
     return path
+
+
+def job_output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder under the checkpoint folder for one job's tables.
+
+    The name carries the application and the data folder, so repeated runs
+    of a job over the same data in one application reuse one place, and
+    different data never collide.
+    """
+    import hashlib
+
+    app = spark.sparkContext.applicationId
+    digest = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/mandicast-tables/{name}-{digest}"

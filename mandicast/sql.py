@@ -1,0 +1,5 @@
+"""Reference SQL for queries whose result plain SQL can state."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
