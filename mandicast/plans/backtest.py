@@ -27,6 +27,8 @@ from mandicast.operators.joins import join_small, sized_broadcast
 from mandicast.operators.series import daily_series, forecastable_series, regional_coverage
 from mandicast.operators.split import chronological_split, test_rows, train_rows
 from mandicast.plans import inputs
+from mandicast.plans import sql_common as sc
+from mandicast.plans.sql_common import with_steps
 
 # Forecasts SQL can reproduce: the naive forecast and two moving averages.
 SIMPLE_FORECASTS = {
@@ -205,3 +207,137 @@ def autoregressive_forecast(spark: SparkSession, data_dir: str, list_name: str =
         a.alias("a"),
         b.alias("b"),
     )
+
+
+# Reference SQL: what the jobs above return, stated over the raw tables.
+
+_TESTS = """
+tests AS (SELECT * FROM split WHERE split = 'test')"""
+
+NAIVE_BACKTEST_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS],
+    f"SELECT 'Naive (lag-1)' AS label, count(*) AS n_test, "
+    f"{sc.errors('modal_price', 'lag_1').replace('count(abs((modal_price - lag_1))) AS n_pairs, ', '')} FROM tests",
+)
+
+NAIVE_FORECASTS_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS], "SELECT commodity, arrival_date, modal_price, lag_1 AS naive_pred FROM tests"
+)
+
+SIMPLE_FORECAST_ERRORS_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS],
+    f"""SELECT 'Naive (lag-1)' AS label, {sc.errors('modal_price', 'lag_1')} FROM tests
+UNION ALL SELECT 'Moving average (3)', {sc.errors('modal_price', 'rolling_mean_3')} FROM tests
+UNION ALL SELECT 'Moving average (7)', {sc.errors('modal_price', 'rolling_mean_7')} FROM tests""",
+)
+
+NAIVE_ERRORS_BY_SERIES_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS],
+    f""", per AS (SELECT commodity, count(*) AS n_test, {sc.errors('modal_price', 'lag_1')} FROM tests GROUP BY commodity)
+SELECT commodity, n_test, mae, rmse, mape FROM per""",
+)
+
+_COMPARISON = f"""
+comparison AS (
+  SELECT 'Naive (lag-1)' AS label, {sc.errors('modal_price', 'lag_1')} FROM tests
+  UNION ALL SELECT 'Moving average (3)', {sc.errors('modal_price', 'rolling_mean_3')} FROM tests
+  UNION ALL SELECT 'Moving average (7)', {sc.errors('modal_price', 'rolling_mean_7')} FROM tests
+)"""
+
+ERRORS_LONG_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS, _COMPARISON],
+    """SELECT label, 'mae' AS metric, mae AS value FROM comparison
+UNION ALL SELECT label, 'rmse', rmse FROM comparison""",
+)
+
+SKILL_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS, _COMPARISON],
+    """, base AS (SELECT mae AS bm, rmse AS br FROM comparison WHERE label = 'Naive (lag-1)')
+SELECT label, 1 - mae / NULLIF(bm, 0) AS mae_reduction, 1 - rmse / NULLIF(br, 0) AS rmse_reduction
+FROM comparison, base WHERE label <> 'Naive (lag-1)'""",
+)
+
+_TOP = """
+top AS (
+  SELECT * FROM (
+    SELECT commodity, count(*) AS n_test,
+           CAST(row_number() OVER (ORDER BY count(*) DESC, commodity) AS INTEGER) AS rank
+    FROM tests GROUP BY commodity
+  ) WHERE rank <= 4
+)"""
+
+TOP_SERIES_SQL = with_steps(sc.TO_SPLIT + [_TESTS, _TOP], "SELECT * FROM top")
+
+TOP_SERIES_ROWS_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS, _TOP],
+    """SELECT commodity, arrival_date, modal_price, lag_1 AS naive_pred FROM tests
+WHERE commodity IN (SELECT commodity FROM top)""",
+)
+
+FIRST_SERIES_FORECASTS_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS, _TOP],
+    """SELECT arrival_date, row_number() OVER (ORDER BY arrival_date) AS position, modal_price,
+       lag_1 AS naive_pred, rolling_mean_3 AS ma3_pred, rolling_mean_7 AS ma7_pred
+FROM tests WHERE commodity = (SELECT commodity FROM top WHERE rank = 1)""",
+)
+
+_POOLED_NAIVE = (
+    "SELECT count(DISTINCT {keys}) AS n_series, count_if(split = 'test') AS n_test, "
+    "avg(CASE WHEN split = 'test' THEN abs(modal_price - lag_1) END) AS mae, "
+    "sqrt(avg(CASE WHEN split = 'test' THEN (modal_price - lag_1) * (modal_price - lag_1) END)) AS rmse, "
+    "100 * avg(CASE WHEN split = 'test' AND abs(modal_price) >= 1 THEN abs(modal_price - lag_1) / abs(modal_price) END) "
+    "AS mape FROM {split}"
+)
+
+ELIGIBLE_NAIVE_SQL = with_steps(
+    sc.TO_DAILY
+    + [
+        """
+eligible_daily AS (
+  SELECT * FROM daily WHERE commodity IN
+    (SELECT commodity FROM daily GROUP BY commodity HAVING count(DISTINCT arrival_date) >= 60)
+)""",
+        sc.featured_from("eligible_daily", "e_featured"),
+        sc.features_from("e_featured", "e_features"),
+        sc.split_from("e_features", "e_split"),
+    ],
+    _POOLED_NAIVE.format(keys="commodity", split="e_split"),
+)
+
+_STATE_KEYS = "commodity, state"
+
+STATE_NAIVE_SQL = with_steps(
+    sc.TO_CLEANED
+    + [
+        sc.daily_from("cleaned", "state_daily", _STATE_KEYS),
+        """
+pairs AS (
+  SELECT commodity, state FROM cleaned
+  WHERE commodity IS NOT NULL AND state IS NOT NULL AND arrival_date IS NOT NULL
+  GROUP BY commodity, state HAVING count(DISTINCT arrival_date) >= 60
+),
+pair_daily AS (SELECT d.* FROM state_daily d JOIN pairs p USING (commodity, state))""",
+        sc.featured_from("pair_daily", "s_featured", _STATE_KEYS),
+        sc.features_from("s_featured", "s_features", _STATE_KEYS),
+        sc.split_from("s_features", "s_split", _STATE_KEYS),
+    ],
+    _POOLED_NAIVE.format(keys="(commodity, state)", split="s_split"),
+)
+
+AUTOREGRESSION_SQL = with_steps(
+    sc.TO_SPLIT + [_TESTS],
+    """, fit_rows AS (
+  SELECT commodity, modal_price - lag_1 AS d, lag_1 - lag_2 AS x FROM split
+  WHERE split = 'train' AND modal_price IS NOT NULL AND lag_1 IS NOT NULL AND lag_2 IS NOT NULL
+), stats AS (
+  SELECT commodity, count(*) AS n, avg(d) AS md, avg(x) AS mx, covar_samp(x, d) AS cxd, var_samp(x) AS vx
+  FROM fit_rows GROUP BY commodity
+), coef AS (
+  SELECT commodity, CASE WHEN n >= 2 AND vx > 0 THEN cxd / vx ELSE 0.0 END AS b, md, mx FROM stats
+), ab AS (SELECT commodity, md - b * coalesce(mx, 0.0) AS a, b FROM coef)
+SELECT t.commodity, t.arrival_date, t.modal_price,
+       CASE WHEN t.lag_2 IS NOT NULL
+            THEN t.lag_1 + coalesce(ab.a, 0.0) + coalesce(ab.b, 0.0) * (t.lag_1 - t.lag_2) END AS ar_pred,
+       coalesce(ab.a, 0.0) AS a, coalesce(ab.b, 0.0) AS b
+FROM tests t LEFT JOIN ab USING (commodity)""",
+)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mandicast.config import CLEAN_CUTOFF, DEFAULT_LIST
 from mandicast.operators import audits, clean
 from mandicast.plans import inputs
+from mandicast.plans import sql_common as sc
+from mandicast.plans.sql_common import with_steps
 from mandicast.session import job_output_dir
 from mandicast.sources.reports import ingest_reports as ingest, write_ingest
 
@@ -130,3 +132,121 @@ def report_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparsity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sparsity_profile(inputs.reports(spark, data_dir))
+
+
+# Reference SQL: what the jobs above return, stated over the raw tables.
+
+INGESTED_REPORTS_SQL = with_steps([sc.INGESTED], "SELECT * FROM ingested")
+
+SERIES_MEDIAN_SQL = with_steps([sc.INGESTED, sc.MEDIANS], "SELECT * FROM medians")
+
+ATTACHED_MEDIAN_SQL = with_steps(
+    [sc.INGESTED, sc.MEDIANS, sc.FLAGGED], f"SELECT {sc.REPORT_COLUMNS}, median_price FROM flagged"
+)
+
+KEPT_REPORTS_SQL = with_steps(sc.TO_CLEANED, "SELECT * FROM cleaned")
+
+OUTLIER_COUNTS_SQL = with_steps(
+    [sc.INGESTED, sc.MEDIANS, sc.FLAGGED],
+    """SELECT count(*) AS n_rows, count(side) AS n_dropped, count(*) - count(side) AS n_kept,
+       CASE WHEN count(*) > 0 THEN count(side) / count(*) END AS dropped_share FROM flagged""",
+)
+
+OUTLIER_COUNTS_BY_COMMODITY_SQL = with_steps(
+    [sc.INGESTED, sc.MEDIANS, sc.FLAGGED],
+    """SELECT commodity, count(*) AS n_rows, count(*) FILTER (WHERE side = 'low') AS n_low,
+       count(*) FILTER (WHERE side = 'high') AS n_high, count(side) / count(*) AS dropped_share
+       FROM flagged WHERE commodity IS NOT NULL GROUP BY commodity""",
+)
+
+REJECTED_REPORTS_SQL = with_steps(
+    [sc.INGESTED, sc.MEDIANS, sc.FLAGGED],
+    f"""SELECT {sc.REPORT_COLUMNS}, median_price,
+        CASE WHEN median_price <> 0 THEN modal_price / median_price END AS ratio, side
+        FROM flagged WHERE side IS NOT NULL""",
+)
+
+LISTED_REPORTS_SQL = with_steps(sc.TO_CLEANED + [sc.LISTED], "SELECT * FROM listed")
+
+CUTOFF_KEPT_REPORTS_SQL = with_steps(
+    [
+        sc.INGESTED,
+        """
+medians AS (
+  SELECT commodity, median(modal_price) AS median_price FROM ingested
+  WHERE commodity IS NOT NULL AND arrival_date IS NOT NULL AND arrival_date <= DATE '2024-03-15'
+  GROUP BY commodity
+)""",
+        sc.FLAGGED,
+        sc.CLEANED,
+    ],
+    "SELECT * FROM cleaned",
+)
+
+BATCH_QUALITY_SQL = f"""
+SELECT batch_id, min(received_at) AS received_at, count(*) AS n_rows,
+       count_if(({sc.DATE_STATUS}) = 'invalid') AS n_invalid_date,
+       count_if(({sc.DATE_STATUS}) IN ('null', 'blank')) AS n_missing_date,
+       count_if(modal_price IS NULL) AS n_missing_modal,
+       count_if(coalesce(isnan(min_price) OR isnan(max_price) OR isnan(modal_price), false)) AS n_nan_price,
+       count_if(commodity IS NULL) AS n_missing_commodity,
+       count_if(coalesce(NOT isnan(min_price) AND NOT isnan(max_price) AND min_price > max_price, false))
+         AS n_min_above_max
+FROM price_reports GROUP BY batch_id"""
+
+DATE_TEXT_AUDIT_SQL = f"""
+SELECT arrival_date AS arrival_text, {sc.DATE_STATUS} AS status, {sc.PARSED_DATE} AS arrival_date,
+       count(*) AS n_rows
+FROM price_reports GROUP BY arrival_date"""
+
+NAME_COLLISIONS_SQL = r"""
+WITH texts AS (
+  SELECT commodity, lower(regexp_replace(commodity, '^\s+|\s+$', '', 'g')) AS folded, count(*) AS n_rows
+  FROM price_reports WHERE commodity IS NOT NULL GROUP BY commodity
+),
+shared AS (SELECT *, count(*) OVER (PARTITION BY folded) AS n_variants FROM texts)
+SELECT commodity, folded, n_rows, n_variants FROM shared WHERE n_variants >= 2"""
+
+MEMBER_MATCHES_SQL = with_steps(
+    [sc.INGESTED],
+    """SELECT w.list_id, w.list_name, w.commodity,
+       count(i.commodity) AS n_reports, count(DISTINCT i.arrival_date) AS n_dates,
+       count(i.commodity) > 0 AS matched
+FROM (SELECT DISTINCT list_id, list_name, commodity FROM watchlists) w
+LEFT JOIN ingested i ON i.commodity = w.commodity
+GROUP BY w.list_id, w.list_name, w.commodity""",
+)
+
+ARRIVAL_DELAY_SQL = with_steps(
+    [sc.INGESTED],
+    """, delays AS (
+  SELECT state, CAST(CAST(timezone('UTC', received_at) AS DATE) - arrival_date AS BIGINT) AS delay
+  FROM ingested WHERE arrival_date IS NOT NULL
+)
+SELECT state, count(*) AS n_rows, count_if(delay > 7) AS n_late_7, count_if(delay > 30) AS n_late_30,
+       count_if(delay < 0) AS n_early, CAST(max(delay) AS INTEGER) AS max_delay,
+       count_if(delay > 7) / count(*) AS share_late_7
+FROM delays GROUP BY state""",
+).replace("\n, delays", ", delays", 1)
+
+REPORT_COUNT_SPREAD_SQL = with_steps(
+    [sc.INGESTED],
+    """, sizes AS (SELECT state, market, commodity, count(*) AS size FROM ingested GROUP BY ALL)
+SELECT count(*) AS n_groups, CAST(median(size) AS DOUBLE) AS median_reports,
+       max(size) AS max_reports, count_if(size = 1) / count(*) AS share_single
+FROM sizes""",
+)
+
+CURRENT_REPORT_VERSIONS_SQL = with_steps(
+    [sc.INGESTED],
+    """, ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY state, district, market, commodity, variety, arrival_date
+    ORDER BY received_at DESC, batch_id DESC, modal_price DESC NULLS LAST,
+             max_price DESC NULLS LAST, min_price DESC NULLS LAST) AS rn
+  FROM ingested
+)
+SELECT state, district, market, commodity, variety, arrival_date, batch_id, received_at,
+       min_price, max_price, modal_price
+FROM ranked WHERE rn = 1""",
+)

@@ -13,6 +13,8 @@ from mandicast.operators import features as feat
 from mandicast.operators.split import common_cutoff_split as cutoff_split
 from mandicast.operators.split import split_summary as summarize_split
 from mandicast.plans import inputs
+from mandicast.plans import sql_common as sc
+from mandicast.plans.sql_common import with_steps
 from mandicast.session import job_output_dir
 
 KEY = ["commodity", "arrival_date"]
@@ -111,3 +113,103 @@ def leak_free_features(spark: SparkSession, data_dir: str, list_name: str = DEFA
 
 def spike_labels(spark: SparkSession, data_dir: str, threshold: float = 0.1, list_name: str = DEFAULT_LIST) -> DataFrame:
     return feat.spike_labels(inputs.listed_daily(spark, data_dir, list_name), threshold)
+
+
+# Reference SQL: what the jobs above return, stated over the raw tables.
+
+CALENDAR_PARTS_SQL = with_steps(
+    sc.TO_DAILY,
+    """SELECT commodity, arrival_date, CAST(isodow(arrival_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(arrival_date) AS INTEGER) AS month, CAST(dayofyear(arrival_date) AS INTEGER) AS day_of_year
+FROM daily""",
+)
+
+LAGGED_PRICES_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED],
+    "SELECT commodity, arrival_date, lag_1, lag_2, lag_3, lag_5, lag_7 FROM featured",
+)
+
+ROLLING_MEANS_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED],
+    "SELECT commodity, arrival_date, rolling_mean_3, rolling_mean_5, rolling_mean_7 FROM featured",
+)
+
+ROLLING_SPREADS_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED],
+    "SELECT commodity, arrival_date, rolling_std_3, rolling_std_5, rolling_std_7 FROM featured",
+)
+
+MOMENTUM_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED], "SELECT commodity, arrival_date, pct_change_3 FROM featured"
+)
+
+SAME_DAY_RANGE_SQL = with_steps(
+    sc.TO_DAILY_LISTED,
+    "SELECT commodity, arrival_date, max_price - min_price AS price_range FROM daily_listed",
+)
+
+SERIES_CODES_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED], "SELECT commodity, commodity_code FROM featured_codes"
+)
+
+FEATURE_TABLE_SQL = with_steps(sc.TO_FEATURES, "SELECT * FROM features")
+
+WARMUP_LOSS_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED],
+    f"""SELECT commodity, count(*) AS n_daily, count_if({sc.HISTORY_PRESENT}) AS n_kept,
+       count(*) - count_if({sc.HISTORY_PRESENT}) AS n_dropped
+FROM featured GROUP BY commodity""",
+)
+
+FEATURE_PREVIEW_SQL = with_steps(
+    sc.TO_FEATURES,
+    f"""SELECT commodity, arrival_date, {sc.MODEL_INPUTS}, modal_price FROM features
+ORDER BY commodity, arrival_date LIMIT 5""",
+)
+
+TIME_SPLIT_SQL = with_steps(
+    sc.TO_SPLIT, "SELECT commodity, arrival_date, position, n_series, split FROM split"
+)
+
+SPLIT_SIZES_SQL = with_steps(
+    sc.TO_SPLIT,
+    """SELECT split, count(*) AS n_rows, count(DISTINCT commodity) AS n_series,
+       min(arrival_date) AS first_date, max(arrival_date) AS last_date
+FROM split GROUP BY split""",
+)
+
+CUTOFF_SPLIT_SQL = with_steps(
+    sc.TO_FEATURES,
+    """SELECT commodity, arrival_date,
+       CASE WHEN arrival_date >= DATE '2024-03-13' THEN 'test' ELSE 'train' END AS split
+FROM features""",
+)
+
+_LAGGED_SAME_DAY = """
+lagged_same_day AS (
+  SELECT *,
+    lag(max_price - min_price) OVER (PARTITION BY commodity ORDER BY arrival_date) AS prev_range,
+    lag(n_markets_reporting) OVER (PARTITION BY commodity ORDER BY arrival_date) AS prev_markets
+  FROM featured
+)"""
+
+LEAK_FREE_FEATURE_TABLE_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED, _LAGGED_SAME_DAY],
+    f"""SELECT commodity, arrival_date, modal_price, day_of_week, month, day_of_year, {sc.HISTORY},
+       prev_range AS price_range, prev_markets AS n_markets_reporting, commodity_code
+FROM lagged_same_day
+WHERE {sc.HISTORY_PRESENT} AND prev_range IS NOT NULL AND prev_markets IS NOT NULL""",
+)
+
+NEXT_REPORT_JUMPS_SQL = with_steps(
+    sc.TO_DAILY_LISTED + [sc.FEATURED],
+    f""", labelled AS (
+  SELECT *, lead(modal_price) OVER (PARTITION BY commodity ORDER BY arrival_date) AS next_price
+  FROM featured
+), kept AS (
+  SELECT commodity, arrival_date, modal_price, next_price,
+         next_price / NULLIF(modal_price, 0) - 1 AS next_change
+  FROM labelled WHERE {sc.HISTORY_PRESENT}
+)
+SELECT *, next_change > 0.1 AS spike FROM kept""",
+)

@@ -17,6 +17,8 @@ from mandicast.operators.clean import filter_price_outliers, filter_series_allow
 from mandicast.operators.features import build_features
 from mandicast.operators.series import coverage_ranking, daily_series, forecastable_series
 from mandicast.plans import inputs
+from mandicast.plans import sql_common as sc
+from mandicast.plans.sql_common import with_steps
 from mandicast.plans.feature_jobs import feature_preview
 
 
@@ -56,3 +58,17 @@ def profile(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
 def profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per preparation stage: ``stage, n``."""
     return profile(spark, data_dir).stages
+
+
+# Reference SQL: the stage counts, stated over the raw tables.
+
+STAGE_COUNTS_SQL = with_steps(
+    sc.TO_DAILY + [sc.LISTED, sc.DAILY_LISTED, sc.FEATURED, sc.FEATURES],
+    """SELECT 'raw' AS stage, count(*) AS n FROM ingested
+UNION ALL SELECT 'cleaned', count(*) FROM cleaned
+UNION ALL SELECT 'daily_all', count(*) FROM daily
+UNION ALL SELECT 'eligible_series', count(*) FROM
+  (SELECT commodity FROM daily GROUP BY commodity HAVING count(DISTINCT arrival_date) >= 60)
+UNION ALL SELECT 'daily_listed', count(*) FROM daily_listed
+UNION ALL SELECT 'features', count(*) FROM features""",
+)

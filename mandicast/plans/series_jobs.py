@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mandicast.config import DEFAULT_LIST, MIN_DATES
 from mandicast.operators import series
 from mandicast.plans import inputs
+from mandicast.plans import sql_common as sc
+from mandicast.plans.sql_common import with_steps
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,87 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_regularize(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.calendar_regularize(inputs.all_daily(spark, data_dir))
+
+
+# Reference SQL: what the jobs above return, stated over the raw tables.
+
+DAILY_SERIES_SQL = with_steps(sc.TO_DAILY, "SELECT * FROM daily")
+
+LISTED_DAILY_SERIES_SQL = with_steps(sc.TO_DAILY_LISTED, "SELECT * FROM daily_listed")
+
+STATE_DAILY_SERIES_SQL = with_steps(
+    sc.TO_CLEANED + [sc.daily_from("cleaned", "state_daily", "commodity, state")],
+    "SELECT * FROM state_daily",
+)
+
+MARKET_COUNTS_SQL = with_steps(
+    sc.TO_CLEANED,
+    """SELECT commodity, arrival_date, count(DISTINCT market) AS n_markets, count(*) AS n_reports
+FROM cleaned WHERE commodity IS NOT NULL AND arrival_date IS NOT NULL
+GROUP BY commodity, arrival_date""",
+)
+
+FORECASTABLE_SERIES_SQL = with_steps(
+    sc.TO_DAILY,
+    """SELECT commodity, count(DISTINCT arrival_date) AS n_dates FROM daily
+GROUP BY commodity HAVING count(DISTINCT arrival_date) >= 60""",
+)
+
+LISTED_COVERAGE_RANKING_SQL = with_steps(
+    sc.TO_DAILY_LISTED,
+    """, coverage AS (
+  SELECT commodity, count(DISTINCT arrival_date) AS n_dates, min(arrival_date) AS first_date,
+         max(arrival_date) AS last_date
+  FROM daily_listed GROUP BY commodity
+)
+SELECT *, CAST(row_number() OVER (ORDER BY n_dates DESC, commodity) AS INTEGER) AS rank FROM coverage""",
+)
+
+STATE_COVERAGE_SQL = with_steps(
+    sc.TO_CLEANED,
+    """SELECT commodity, state, count(DISTINCT arrival_date) AS n_dates FROM cleaned
+WHERE commodity IS NOT NULL AND state IS NOT NULL AND arrival_date IS NOT NULL
+GROUP BY commodity, state HAVING count(DISTINCT arrival_date) >= 60""",
+)
+
+VOLATILITY_RANKING_SQL = with_steps(
+    sc.TO_DAILY,
+    """, changes AS (
+  SELECT commodity, modal_price / NULLIF(lag(modal_price) OVER (PARTITION BY commodity ORDER BY arrival_date), 0) - 1
+         AS change
+  FROM daily
+), spread AS (
+  SELECT commodity, count(change) AS n_changes, stddev_samp(change) AS volatility
+  FROM changes GROUP BY commodity HAVING count(change) >= 2
+)
+SELECT *, CAST(row_number() OVER (ORDER BY volatility DESC, commodity) AS INTEGER) AS rank FROM spread""",
+)
+
+CALENDAR_GRID_SQL = with_steps(
+    sc.TO_DAILY,
+    """, bounds AS (SELECT commodity, min(arrival_date) AS lo, max(arrival_date) AS hi FROM daily GROUP BY commodity),
+grid AS (
+  SELECT commodity, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS arrival_date FROM bounds
+),
+joined AS (
+  SELECT g.commodity, g.arrival_date, d.modal_price, d.arrival_date IS NOT NULL AS observed
+  FROM grid g LEFT JOIN daily d ON g.commodity = d.commodity AND g.arrival_date = d.arrival_date
+),
+edges AS (
+  SELECT *,
+    last_value(CASE WHEN modal_price IS NOT NULL THEN arrival_date END IGNORE NULLS) OVER
+      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS d0,
+    last_value(modal_price IGNORE NULLS) OVER
+      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y0,
+    first_value(CASE WHEN modal_price IS NOT NULL THEN arrival_date END IGNORE NULLS) OVER
+      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS d1,
+    first_value(modal_price IGNORE NULLS) OVER
+      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS y1
+  FROM joined
+)
+SELECT commodity, arrival_date,
+  coalesce(modal_price, y0 + (y1 - y0) * (CAST(arrival_date - d0 AS DOUBLE) / NULLIF(CAST(d1 - d0 AS DOUBLE), 0)))
+    AS modal_price,
+  observed
+FROM edges""",
+)
