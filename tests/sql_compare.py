@@ -1,4 +1,4 @@
-"""Compare a registered query with its DuckDB SQL over the same folder."""
+"""Compare a job's result with its reference SQL run in DuckDB over the same folder."""
 
 from __future__ import annotations
 
