@@ -39,48 +39,46 @@ def exact_median(
     how many times each row's value occurs (1 when absent). Groups with no
     non-null value get a null median and a count of 0. With no keys the
     result is one row over the whole table.
+
+    One scan and two shuffles: a map-side combined count per (keys, value),
+    then one sort per key group over its distinct values, from which both
+    the count and the middle values are read.
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
     counted = df.groupBy(*keys, value).agg(F.sum(w).cast("long").alias("_c"))
-    totals = counted.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_c"))), F.lit(0))
-        .cast("long")
-        .alias(count_name)
-    )
+    present = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
     part = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.where(F.col(value).isNotNull()).select(
+    ranked = counted.select(
         *keys,
         value,
-        "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(part).alias("_n"),
+        present.alias("_p"),
+        F.sum(present).over(running).alias("_cum"),
+        F.sum(present).over(part).alias("_n"),
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_c")
+    start = F.col("_cum") - F.col("_p")
 
     def covers(rank: Column) -> Column:
-        return (start < rank) & (F.col("_cum") >= rank)
+        return (F.col("_p") > 0) & (start < rank) & (F.col("_cum") >= rank)
 
-    middle = ranked.where(covers(lo) | covers(hi)).groupBy(*keys).agg(
+    middle = ranked.groupBy(*keys).agg(
         F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
         F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
+        F.max("_n").cast("long").alias(count_name),
     )
-    middle = middle.select(
-        *keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name)
+    result = middle.select(
+        *keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name), count_name
     )
     if not keys:
-        return _global(totals, middle, median_name, count_name)
-    return totals.join(middle, keys, "left").select(*keys, median_name, count_name)
-
-
-def _global(totals: DataFrame, middle: DataFrame, median_name: str, count_name: str) -> DataFrame:
-    # Both sides hold at most one row; a keyed left join keeps the empty case.
-    t = totals.withColumn("_k", F.lit(1))
-    m = middle.withColumn("_k", F.lit(1))
-    return t.join(m, "_k", "left").select(median_name, count_name)
+        # An empty input has no group at all; the whole-table median is one row.
+        totals = df.agg(F.lit(1).alias("_k"))
+        return totals.join(result.withColumn("_k", F.lit(1)), "_k", "left").select(
+            median_name, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)
+        )
+    return result
 
 
 def series_median(
