@@ -341,3 +341,41 @@ SELECT t.commodity, t.arrival_date, t.modal_price,
        coalesce(ab.a, 0.0) AS a, coalesce(ab.b, 0.0) AS b
 FROM tests t LEFT JOIN ab USING (commodity)""",
 )
+
+
+ARIMA_LABEL = "ARIMA (p,1,0)"
+
+
+def arima_predictions(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Test rows with the one-step forecast of each series' ARIMA model,
+    fitted on that series' train rows: ``commodity, arrival_date,
+    modal_price, arima_pred, order``."""
+    from mandicast.operators.arima import arima_coefficients, arima_prediction
+
+    split = inputs.listed_split(spark, data_dir, list_name)
+    coefs = arima_coefficients(train_rows(split))
+    tests = join_small(test_rows(split), coefs, ["commodity"], "left")
+    return tests.select(
+        "commodity",
+        "arrival_date",
+        "modal_price",
+        "lag_1",
+        arima_prediction().alias("arima_pred"),
+        F.coalesce(F.col("order"), F.lit(0)).alias("order"),
+    )
+
+
+def arima_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Per-series ARIMA against the naive forecast and the pooled tree
+    ensembles of the training job, on the same test rows: one row per label
+    with ``n_pairs, mae, rmse, mape``."""
+    from mandicast.plans.training import prediction_table
+
+    arima = arima_predictions(spark, data_dir, list_name).select("commodity", "arrival_date", "arima_pred")
+    trees = prediction_table(spark, data_dir, list_name)
+    rows = trees.join(arima, ["commodity", "arrival_date"], "left")
+    return metrics.model_comparison(
+        rows,
+        {NAIVE_LABEL: "naive_pred", ARIMA_LABEL: "arima_pred",
+         "Random Forest": "rf_pred", "Gradient-boosted trees": "gbt_pred"},
+    )
