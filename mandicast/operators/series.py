@@ -103,6 +103,21 @@ def forecastable_series(
     )
 
 
+def keep_covered_series(
+    daily: DataFrame, min_dates: int = 60, spec: SeriesSpec = NATIONAL
+) -> DataFrame:
+    """Daily rows of the series with at least ``min_dates`` dates.
+
+    A daily table has one row per series and date, so the row count per
+    series is its number of distinct dates. Counting it with a window
+    partitioned by the series keys shares the partitioning of the feature
+    windows that follow, so the filter costs neither a join nor a second
+    pass over the reports.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(*spec.keys))
+    return daily.withColumn("_n_dates", n).where(F.col("_n_dates") >= F.lit(min_dates)).drop("_n_dates")
+
+
 def coverage_ranking(daily: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
     """Series by distinct dates, most first, ties by name; ``rank`` from 1.
 
@@ -167,38 +182,48 @@ def calendar_regularize(daily: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFr
     ``observed`` marks days with a daily row. Missing or null prices are
     interpolated linearly in days between the nearest earlier and later
     non-null prices; with no such pair the price stays null.
+
+    Each daily row expands into itself and the gap days before the next row
+    (a ``lead`` over the series window, then ``explode``), so the grid is
+    built without a join, and the interpolation windows reuse the series
+    partitioning of that first window.
     """
     keys = list(spec.keys)
-    bounds = daily.groupBy(*keys).agg(
-        F.min(spec.date).alias("_first"), F.max(spec.date).alias("_last")
-    )
-    grid = bounds.select(
+    series = Window.partitionBy(*keys).orderBy(spec.date)
+    rows = daily.select(
         *keys,
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias(spec.date),
+        F.col(spec.date).alias("_day"),
+        F.col(spec.value).alias("_v"),
+        F.lead(spec.date, 1).over(series).alias("_next"),
     )
-    observed = daily.select(*keys, spec.date, spec.value).withColumn("observed", F.lit(True))
-    joined = grid.join(observed, [*keys, spec.date], "left")
-    known_day = F.when(F.col(spec.value).isNotNull(), F.col(spec.date))
-    known_val = F.col(spec.value)
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(spec.date)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_gap_day = F.coalesce(F.date_sub("_next", 1), F.col("_day"))
+    expanded = rows.select(
+        *keys,
+        "_day",
+        "_v",
+        F.explode(F.sequence(F.col("_day"), last_gap_day, F.expr("INTERVAL 1 DAY"))).alias(spec.date),
     )
+    observed = F.col(spec.date) == F.col("_day")
+    known_val = F.when(observed, F.col("_v"))
+    known_day = F.when(known_val.isNotNull(), F.col(spec.date))
+    before = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The nearest later value is a running frame over descending dates:
+    # linear per series, where a frame ending at unboundedFollowing is
+    # re-aggregated for every row.
     after = (
         Window.partitionBy(*keys)
-        .orderBy(spec.date)
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col(spec.date).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    with_edges = joined.select(
+    with_edges = expanded.select(
         *keys,
         spec.date,
-        F.coalesce(F.col("observed"), F.lit(False)).alias("observed"),
+        observed.alias("observed"),
         known_val.alias("_y"),
         F.last(known_day, ignorenulls=True).over(before).alias("_d0"),
         F.last(known_val, ignorenulls=True).over(before).alias("_y0"),
-        F.first(known_day, ignorenulls=True).over(after).alias("_d1"),
-        F.first(known_val, ignorenulls=True).over(after).alias("_y1"),
+        F.last(known_day, ignorenulls=True).over(after).alias("_d1"),
+        F.last(known_val, ignorenulls=True).over(after).alias("_y1"),
     )
     span = F.datediff("_d1", "_d0").cast("double")
     step = F.datediff(spec.date, "_d0").cast("double")

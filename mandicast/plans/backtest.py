@@ -24,7 +24,7 @@ from mandicast.config import (
 from mandicast.operators import metrics
 from mandicast.operators.features import build_features, series_codes
 from mandicast.operators.joins import join_small, sized_broadcast
-from mandicast.operators.series import daily_series, forecastable_series, regional_coverage
+from mandicast.operators.series import daily_series, keep_covered_series
 from mandicast.operators.split import chronological_split, test_rows, train_rows
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
@@ -135,10 +135,8 @@ def forecast_vs_actual(
 def state_split(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES,
                 test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Split feature table of the (commodity, state) series with enough dates."""
-    cleaned = inputs.cleaned_reports(spark, data_dir)
-    pairs = regional_coverage(cleaned, min_dates).select("commodity", "state")
-    daily = daily_series(cleaned, PER_STATE).join(sized_broadcast(pairs), ["commodity", "state"], "left_semi")
-    features = build_features(daily, PER_STATE)
+    daily = daily_series(inputs.cleaned_reports(spark, data_dir), PER_STATE)
+    features = build_features(keep_covered_series(daily, min_dates, PER_STATE), PER_STATE)
     return chronological_split(features, test_fraction, PER_STATE)
 
 
@@ -151,9 +149,7 @@ def per_state_naive_backtest(spark: SparkSession, data_dir: str, min_dates: int
 def eligible_split(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES,
                    test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Split feature table of every commodity with at least ``min_dates`` dates."""
-    daily = inputs.all_daily(spark, data_dir)
-    eligible = forecastable_series(daily, min_dates).select("commodity")
-    chosen = daily.join(sized_broadcast(eligible), "commodity", "left_semi")
+    chosen = keep_covered_series(inputs.all_daily(spark, data_dir), min_dates)
     return chronological_split(build_features(chosen), test_fraction)
 
 
