@@ -29,21 +29,23 @@ def _not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _per_market(reports: DataFrame, group: list[str], market: str = "market") -> DataFrame:
+# Partial sums a daily row is folded from: report lines, and per price
+# column its sum and its count of non-null values.
+PARTIALS = ("_rows",) + tuple(f"_{k}_{c}" for c in PRICE_COLUMNS for k in ("s", "n"))
+
+
+def _partials(reports: DataFrame, by: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in PRICE_COLUMNS:
         aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
-    return reports.groupBy(*group, market).agg(*aggs)
+    return reports.groupBy(*by).agg(*aggs)
 
 
-def daily_series(reports: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
-    """One row per (keys, date): mean modal, min and max price and markets.
+def _per_market(reports: DataFrame, group: list[str], market: str = "market") -> DataFrame:
+    return _partials(reports, [*group, market])
 
-    Rows with a null key or date are left out. A price column with no
-    non-null value on a day gives null.
-    """
-    group = [*spec.keys, spec.date]
-    per_market = _per_market(reports.where(_not_null(group)), group)
+
+def _fold_days(per_market: DataFrame, group: list[str]) -> DataFrame:
     means = [
         F.try_divide(F.sum(f"_s_{c}"), F.sum(f"_n_{c}")).alias(c)
         for c in ("modal_price", "min_price", "max_price")
@@ -53,6 +55,35 @@ def daily_series(reports: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
     )
 
 
+def daily_series(reports: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
+    """One row per (keys, date): mean modal, min and max price and markets.
+
+    Rows with a null key or date are left out. A price column with no
+    non-null value on a day gives null.
+    """
+    group = [*spec.keys, spec.date]
+    return _fold_days(_per_market(reports.where(_not_null(group)), group), group)
+
+
+def price_cells(reports: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
+    """Reports summed per (keys, date, market, value): the :data:`PARTIALS`.
+
+    Every report of a cell shares its series and its price, so the outlier
+    filter keeps or drops a cell as a whole, and the daily rows of any
+    filtered set of cells follow from :func:`daily_from_cells`. Repeated
+    and same-priced lines of a market collapse into one row.
+    """
+    group = [*spec.keys, spec.date]
+    return _partials(reports.where(_not_null(group)), [*group, "market", spec.value])
+
+
+def daily_from_cells(cells: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
+    """The :func:`daily_series` rows of the reports that ``cells`` sum up."""
+    group = [*spec.keys, spec.date]
+    per_market = cells.groupBy(*group, "market").agg(*[F.sum(c).alias(c) for c in PARTIALS])
+    return _fold_days(per_market, group)
+
+
 def markets_reporting(reports: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
     """Exact distinct markets and report lines per (keys, date)."""
     group = [*spec.keys, spec.date]
