@@ -26,6 +26,12 @@ def _metric_aggs(actual: str, forecast: str, prefix: str, floor: float):
     ]
 
 
+def error_aggs(actual: str, forecast: str, floor: float = MAPE_FLOOR):
+    """Aggregates ``n_pairs, mae, rmse, mape`` of one forecast column, for
+    use in a caller's own ``agg`` next to other aggregates."""
+    return _metric_aggs(actual, forecast, "", floor)
+
+
 def model_comparison(
     rows: DataFrame,
     forecasts: Mapping[str, str],

@@ -40,13 +40,26 @@ SIMPLE_FORECASTS = {
 
 def naive_summary(split: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
     """One row: ``label, n_series, n_test, n_pairs, mae, rmse, mape`` of
-    ``lag_1`` on the test rows (``n_test`` counts null labels too)."""
-    errors = metrics.model_comparison(test_rows(split), {NAIVE_LABEL: "lag_1"}, spec.value)
-    counts = split.agg(
-        F.count_if(F.col("split") == "test").alias("n_test"),
+    ``lag_1`` on the test rows (``n_test`` counts null labels too).
+
+    Counts and errors come from one aggregate over the split, so the split's
+    lineage is computed once: train rows carry null error terms, which the
+    averages skip.
+    """
+    is_test = F.col("split") == "test"
+    terms = split.select(
+        *spec.keys,
+        is_test.alias("_test"),
+        F.when(is_test, F.col(spec.value)).alias("_actual"),
+        F.when(is_test, F.col("lag_1")).alias("_naive"),
+    )
+    wide = terms.agg(
         F.count_distinct(*[F.col(k) for k in spec.keys]).alias("n_series"),
+        F.count_if(F.col("_test")).alias("n_test"),
+        *metrics.error_aggs("_actual", "_naive"),
     )
-    return counts.withColumn("_k", F.lit(1)).join(errors.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return wide.select(F.lit(NAIVE_LABEL).alias("label"), "n_series", "n_test", "n_pairs", "mae",
+                       "rmse", "mape")
 
 
 def naive_backtest(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
