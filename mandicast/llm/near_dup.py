@@ -9,8 +9,8 @@ go on. Survivors are verified on their full shingle sets.
 Groups of near copies can be huge, so pairs within a bucket are never listed.
 First every member of a bucket is compared with one random member. That links
 nearly all of a real group. Then, in buckets that still hold several components,
-the documents outside the largest one are compared with the others, in
-blocks and without making rows of the pairs, until no possible link is left.
+the documents outside the largest one are compared with all others, in blocks
+and without making rows of the pairs.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ BANDS, BAND_HASHES = 32, 4
 HASHES = BANDS * BAND_HASHES
 BATCH_HASHES = 32
 BLOCK_MEMBERS = 256
-# Possible links tried at first for each document and component it may join.
-FIRST_TRIES = 4
 
 _random = np.random.default_rng(7)
 FLIPS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32)
@@ -114,16 +112,18 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
 
 
 def shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """``(id, shingles)``: full shingle sets, 64 bits a shingle."""
+    """``(id, shingles, short)``: full shingle sets, with 64 and with 32 bits a shingle."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in pieces(batch, "text"):
                 shingles, bounds = shingle_sets(data, offsets, words)
                 sets = [s.tobytes() for s in np.split(shingles, bounds[1:-1])]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+                short = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in np.split(shingles, bounds[1:-1])]
+                columns = [rows.column(0), pa.array(sets, pa.binary()), pa.array(short, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "short"])
 
-    return docs.select("doc_id", "text").mapInArrow(over, "id bigint, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(over, "id bigint, shingles binary, short binary")
 
 
 def least_matches(similarity: float, miss: float) -> dict[int, int]:
@@ -189,49 +189,79 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(over, "a bigint, b bigint")
 
 
-def left_over(
-    members: DataFrame, signs: DataFrame, labels: DataFrame, needed: dict[int, int], tries: int
-) -> DataFrame:
-    """Possible links between components that share a bucket.
+def left_over(members: DataFrame, signs: DataFrame, labels: DataFrame, needed: dict[int, int], percent: int) -> DataFrame:
+    """Links ``(a, b)`` between components that share a bucket.
 
-    Gives ``(a, b, more)``: for each document outside its bucket's largest
-    component, the ``tries`` most similar documents of each other component in
-    a block; ``more`` says that others were left for a later call.
+    In each bucket with several components, every document outside the largest
+    one is compared with all others, except those it met in an earlier bucket,
+    and linked to the most similar document of each other component. A task
+    holds one block of such documents at a time and lets the bucket pass by.
     """
     own = F.coalesce("component", "id").alias("component")
-    labelled = members.filter("n > 2").join(labels, "id", "left").select("bucket", "n", "id", own)
+    labelled = members.join(labels, "id", "left").select("bucket", "id", own)
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("_n"))
-    main = sizes.groupBy("bucket").agg(F.max_by("component", "_n").alias("main"), F.count("*").alias("_c"))
-    open_ = labelled.join(main.filter("_c > 1").select("bucket", "main"), "bucket").join(signs, "id")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_MEMBERS)).alias("block")
-    rows = F.collect_list(F.struct("id", "component", "signature", (F.col("component") != F.col("main")).alias("minor")))
-    blocks = open_.groupBy("bucket", block).agg(rows.alias("others"))
-    minor = open_.filter("component != main").groupBy("bucket", block).agg(rows.alias("minors"))
+    main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("_n", "component")).alias("main"), F.sum("_n").alias("_all"), F.max("_n").alias("_most"))
+    blocks = F.ceil((F.col("_all") - F.col("_most")) / BLOCK_MEMBERS).cast("int").alias("blocks")
+    open_ = labelled.join(main.filter("_all > _most").select("bucket", "main", blocks), "bucket")
+    outside = (F.col("component") != F.col("main")).alias("outside")
+    open_ = open_.select("bucket", "id", "component", outside, "blocks")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    held = open_.filter("outside").withColumns({"block": block, "passing": F.lit(False)})
+    passing = open_.withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "passing": F.lit(True)})
+    together = held.unionByName(passing).drop("blocks").join(signs, "id")
+    in_order = together.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "passing")
+    return in_order.mapInArrow(_passing_by(needed, percent), "a bigint, b bigint").distinct()
+
+
+def _passing_by(needed: dict[int, int], percent: int):
+    def links(held: pa.RecordBatch, rows: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        ids, groups = (rows.column(c).to_numpy() for c in ("id", "component"))
+        outside = rows.column("outside").to_numpy(zero_copy_only=False)
+        signs, bands = _signature_rows(rows.column("signature")), _bands(rows.column("bands"))
+        sets = [np.frombuffer(x, np.uint32) for x in rows.column("short").to_pylist()]
+        bucket = held.column("bucket")[0].as_py()
+        own_signs, own_bands = _signature_rows(held.column("signature")), _bands(held.column("bands"))
+        for i, (a, group) in enumerate(zip(held.column("id").to_pylist(), held.column("component").to_pylist())):
+            other = np.flatnonzero((groups != group) & (~outside | (ids > a)))
+            shared = bands[other] == own_bands[i]
+            first = shared.argmax(axis=1)
+            other = other[bands[other, first] == bucket]
+            other = other[matches(own_signs[i], signs[other], needed) >= 0]
+            if not len(other):
+                continue
+            mine = np.frombuffer(held.column("short")[i].as_py(), np.uint32)
+            size = np.array([len(sets[o]) for o in other])
+            common = np.isin(np.concatenate([sets[o] for o in other]), mine)
+            common = np.add.reduceat(common.astype(np.int64), np.cumsum(size) - size)
+            similar = common / (len(mine) + size - common)
+            order = np.lexsort((-similar, groups[other]))
+            best = order[np.unique(groups[other[order]], return_index=True)[1]]
+            yield from ((a, int(ids[other[o]])) for o in best if 100 * similar[o] >= percent - 0.5)
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            found: set[tuple[int, int, bool]] = set()
-            for mine, others in zip(batch.column("minors"), batch.column("others")):
-                mine, others = mine.values, others.values
-                ids, groups = (others.field(k).to_numpy() for k in ("id", "component"))
-                minors = others.field("minor").to_numpy(zero_copy_only=False)
-                right = _signature_rows(others.field("signature"))
-                left = _signature_rows(mine.field("signature"))
-                for i, (a, group) in enumerate(zip(mine.field("id").to_pylist(), mine.field("component").to_pylist())):
-                    other = np.flatnonzero((groups != group) & (~minors | (ids > a)))
-                    alike = matches(left[i], right[other], needed)
-                    other, alike = other[alike >= 0], alike[alike >= 0]
-                    order = np.lexsort((-alike, groups[other]))
-                    other = other[order]
-                    start = np.searchsorted(groups[other], groups[other])
-                    rank = np.arange(len(other)) - start
-                    more = bool((rank >= tries).any())
-                    found.update((a, int(ids[o]), more) for o in other[rank < tries])
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("bucket", "block", "passing")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            found: list[tuple[int, int]] = []
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                if keys[2, start]:
+                    found.extend(links(pa.concat_batches(held), rows))
+                elif held and all(held[0].column(c)[0] == rows.column(c)[0] for c in ("bucket", "block")):
+                    held.append(rows)
+                else:
+                    held = [rows]
             if found:
-                yield pa.RecordBatch.from_pylist([dict(zip(("a", "b", "more"), x)) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    return over
+
 
-    pairs = minor.drop("block").join(blocks.drop("block"), "bucket").select("minors", "others")
-    return pairs.mapInArrow(over, "a bigint, b bigint, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
+def _bands(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), BANDS)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -257,7 +287,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     members = saved(banded.join(shared, "bucket"), "bucket-members")
 
     involved = members.select(F.col("id").alias("doc_id")).distinct()
-    signs = signed.join(involved, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "signature")
+    signs = signed.join(involved, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "signature", "bands")
     signs = saved(signs.dropDuplicates(["id"]), "bucket-signatures")
     sets = shingle_table(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), words)
     sets = saved(sets.dropDuplicates(["id"]), "bucket-shingles")
@@ -267,17 +297,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     best = Window.partitionBy("b").orderBy(F.desc("alike"), "a")
     closest = compared(pairs, signs, needed).withColumn("_k", F.row_number().over(best)).filter("_k <= 3")
     links = saved(confirmed(closest, sets, percent), "verified")
-    labels, tries = saved(connected(links), "components"), FIRST_TRIES
-    while True:
-        possible = saved(left_over(members, signs, labels, needed, tries), "possible")
-        found = saved(confirmed(possible, sets, percent), "verified")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = saved(connected(links), "components")
-        elif possible.filter("more").isEmpty():
-            break
-        else:
-            tries *= 8
+    labels = saved(connected(links), "components")
+    signs = signs.join(sets.select("id", "short"), "id")
+    found = saved(confirmed(left_over(members, signs, labels, needed, percent), sets, percent), "verified")
+    if not found.isEmpty():
+        labels = saved(connected(links.union(found)), "components")
 
     known = signed.select("doc_id", *identity).join(classes, identity)
     known = known.join(labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("_c"))
