@@ -41,7 +41,7 @@ TRIGGER_BYTES = 24
 PIECE_END_BYTES, PIECE_BYTES = 8, 32
 # Phrases sorted at a time, and the most with one trigger that are sorted in one
 # task; the windows of others are counted by hash.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 SORTED_PHRASES = 10_000
 
 PHRASES = "trigger bigint, phrase bigint, key bigint, start int, windows int"
