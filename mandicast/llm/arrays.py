@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 # Texts are worked on in pieces of about this many bytes, which bounds memory
 # and keeps the arrays in the processor's cache. One longer text is one piece.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 # The white space that ends a word: space, tab, line feed, vertical tab, form
 # feed and carriage return.
