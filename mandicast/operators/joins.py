@@ -2,8 +2,8 @@
 
 Per-series tables (medians, series codes, model coefficients, watch lists)
 have one row per key, so they stay small while the report table grows. Their
-size is still measured before broadcasting: a table over the row bound is
-joined with an ordinary shuffle join instead.
+size is still measured before broadcasting: a larger table is joined with an
+ordinary shuffle join instead.
 """
 
 from __future__ import annotations
@@ -11,20 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 2 million narrow rows is well under the default 8 GB broadcast limit.
-BROADCAST_MAX_ROWS = 2_000_000
+from mandicast.session import checkpoint_dir
 
+BROADCAST_MAX_BYTES = 64 << 20
 
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is cached before counting, so the count and the join share
-    one computation of it.
+def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``small`` marked for broadcast when its rows take at most ``max_bytes``.
+
+    The table is written to the checkpoint folder, so that measuring and
+    joining share one computation of it. It is not cached: Spark would hand a
+    cached table to later queries even after its input files changed.
     """
-    small = small.cache()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint()
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(small) if (size or 0) <= max_bytes else small
 
 
 def join_small(
@@ -32,7 +34,7 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """``big.join(small, on, how)`` with the small side broadcast when it fits."""
-    return big.join(sized_broadcast(small, max_rows), on, how)
+    return big.join(sized_broadcast(small, max_bytes), on, how)

@@ -43,8 +43,6 @@ def forest_pipeline(params: ForestParams, label: str = "modal_price",
         featureSubsetStrategy=params.feature_subset,
         maxBins=params.max_bins,
         seed=params.seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler(), forest])
 
@@ -63,16 +61,14 @@ def boosted_pipeline(params: BoostParams, label: str = "modal_price",
         maxBins=params.max_bins,
         seed=params.seed,
         checkpointInterval=10,
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler(), boosted])
 
 
 def training_partitions(spark: SparkSession, n_rows: int, rows_per_partition: int = 50_000) -> int:
-    """Partitions for a training set: enough for the cluster's cores once
-    the data is large, few when it is small so per-task overhead stays low."""
-    return max(1, math.ceil(n_rows / rows_per_partition))
+    """Partitions for a training set. Every partition sends its own statistics
+    of every tree node, so more of them only pay off with more rows."""
+    return max(4, math.ceil(n_rows / rows_per_partition))
 
 
 def score(model: PipelineModel, rows: DataFrame, prediction: str, usable: str = "usable") -> DataFrame:

@@ -12,16 +12,17 @@ forecasts (naive, forest, boosted) on the test rows and writes:
 * split counts and gains of the boosted model's inputs.
 
 Output goes to a run folder under ``spark.checkpoint.dir``. The folder name
-is derived from the Spark application, the data folder and the settings, so
-the reporting and scoring jobs of the same application read the finished
-run instead of fitting again.
+is derived from the input files and the settings. Reporting and scoring jobs,
+also those of other applications, find the finished run there; once a report
+file is added or changed they fit anew. ``train_and_compare`` always fits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -43,6 +44,7 @@ from mandicast.config import (
     TEST_FRACTION,
     TOP_FEATURES,
     TOP_SERIES,
+    BoostParams,
     ModelParams,
     SeriesSpec,
 )
@@ -104,6 +106,10 @@ class RunPaths:
     def importance(self) -> str:
         return f"{self.root}/importance"
 
+    def fitted(self, model: str) -> str:
+        """Written once ``models/<model>`` is complete."""
+        return f"{self.root}/fitted-{model}"
+
     @property
     def info(self) -> str:
         return f"{self.root}/run_info"
@@ -119,15 +125,25 @@ class TrainingSetup:
     params: ModelParams = field(default_factory=ModelParams)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the reports or the watch lists does."""
+    digest = hashlib.sha1()
+    for table in ("price_reports", "watchlists"):
+        files = spark.read.parquet(f"{data_dir}/{table}.parquet").select("_metadata.*")
+        files = files.groupBy("file_name", "file_size", "file_modification_time").count()
+        digest.update(repr(sorted(map(tuple, files.collect()))).encode())
+    return digest.hexdigest()
+
+
 def run_paths(spark: SparkSession, data_dir: str, tag: str, params: ModelParams) -> RunPaths:
-    app = spark.sparkContext.applicationId
-    digest = hashlib.sha1(f"{app}|{data_dir}|{tag}|{params!r}".encode()).hexdigest()[:16]
+    files = input_fingerprint(spark, data_dir)
+    digest = hashlib.sha1(f"{files}|{data_dir}|{tag}|{params!r}".encode()).hexdigest()[:16]
     return RunPaths(f"{checkpoint_dir(spark).rstrip('/')}/mandicast-runs/{tag}-{digest}")
 
 
-def _finished(spark: SparkSession, paths: RunPaths) -> bool:
+def _written(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(paths.info).schema
+        spark.read.parquet(path).schema
         return True
     except AnalysisException:
         return False
@@ -137,32 +153,52 @@ def _key_columns(spec: SeriesSpec) -> list[str]:
     return [*spec.keys, spec.date]
 
 
-def fit_and_write(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> None:
-    """Fit both ensembles on the usable train rows and write every output."""
-    spec = setup.spec
-    split = setup.split.withColumn("usable", usable_column(FEATURE_COLUMNS, spec.value))
+def write_split(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> None:
+    split = setup.split.withColumn("usable", usable_column(FEATURE_COLUMNS, setup.spec.value))
     split.write.mode("overwrite").parquet(paths.split)
-    split = spark.read.parquet(paths.split)
+    codes = setup.codes
+    if codes is None:
+        codes = spark.read.parquet(paths.split).select(*setup.spec.keys, setup.spec.code).distinct()
+    codes.write.mode("overwrite").parquet(paths.codes)
 
-    counts = split.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("usable")).alias("n_dropped")
-    ).collect()
-    n_train = sum(r["n_rows"] - r["n_dropped"] for r in counts if r["split"] == "train")
-    if n_train == 0:
-        raise ValueError("no usable train rows to fit on")
 
+def fit_models(spark: SparkSession, setup: TrainingSetup, paths: RunPaths, which: Sequence[str]) -> None:
+    """Fit and save the ensembles named in ``which``, at the same time."""
+    split = spark.read.parquet(paths.split)
     train = split.where((F.col("split") == "train") & F.col("usable"))
+    n_train = train.count()
+    if n_train == 0:
+        raise ValueError("no usable train rows to fit on")
     train = train.repartition(models.training_partitions(spark, n_train)).cache()
-    forest = models.forest_pipeline(setup.params.forest, spec.value).fit(train)
-    boosted = models.boosted_pipeline(setup.params.boost, spec.value).fit(train)
+    pipelines = {
+        "forest": models.forest_pipeline(setup.params.forest, setup.spec.value),
+        "boosted": models.boosted_pipeline(setup.params.boost, setup.spec.value),
+    }
+
+    def fit(name: str) -> None:
+        pipelines[name].fit(train).write().overwrite().save(f"{paths.root}/models/{name}")
+        spark.range(1).write.mode("overwrite").parquet(paths.fitted(name))
+
+    with ThreadPoolExecutor(len(which)) as pool:
+        list(pool.map(fit, which))
     train.unpersist()
-    forest.write().overwrite().save(paths.forest)
-    boosted.write().overwrite().save(paths.boosted)
-    codes = setup.codes
-    if codes is None:
-        codes = split.select(*spec.keys, spec.code).distinct()
-    codes.write.mode("overwrite").parquet(paths.codes)
 
+
+def fit_and_write(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> None:
+    """Fit both ensembles on the usable train rows and write every output."""
+    write_split(spark, setup, paths)
+    fit_models(spark, setup, paths, ("forest", "boosted"))
+    write_results(spark, setup, paths)
+
+
+def write_results(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> None:
+    """Score the test rows with both saved ensembles; write what came out."""
+    spec = setup.spec
+    split = spark.read.parquet(paths.split)
+    counts = split.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("usable")).alias("n_dropped")
+    ).collect()
+    forest, boosted = PipelineModel.load(paths.forest), PipelineModel.load(paths.boosted)
     tests = split.where(F.col("split") == "test")
     scored = models.score(boosted, models.score(forest, tests, "rf_pred"), "gbt_pred")
     predictions = scored.withColumn("naive_pred", F.col("lag_1"))
@@ -171,7 +207,7 @@ def fit_and_write(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) ->
     else:
         predictions.drop("position", "n_series", "split", "usable").write.mode(
             "overwrite"
-        ).option("header", True).csv(paths.predictions)
+        ).options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths.predictions)
     comparison = metrics.model_comparison(
         _read_predictions(spark, paths, spec), FORECAST_LABELS, spec.value
     ).select("label", "mae", "rmse", "mape")
@@ -200,30 +236,51 @@ def ensure_run(
     tag: str,
     build: Callable[[], TrainingSetup],
     params: ModelParams | None = None,
+    fresh: bool = False,
+    only: str | None = None,
 ) -> RunPaths:
-    """The finished run for (application, data, tag, params); fits it first
-    when it does not exist yet."""
+    """The run for (input files, tag, params), finished first where it is not.
+
+    ``fresh`` fits even if it is. ``only`` names the one model the caller
+    needs; the run then has its split table and that model at least.
+    """
     params = params or ModelParams()
     paths = run_paths(spark, data_dir, tag, params)
-    if not _finished(spark, paths):
-        setup = build()
-        fit_and_write(spark, TrainingSetup(setup.split, setup.spec, setup.codes, params), paths)
+    if not fresh and _written(spark, paths.info):
+        return paths
+    wanted = [only] if only else ["forest", "boosted"]
+    missing = [name for name in wanted if fresh or not _written(spark, paths.fitted(name))]
+    if only and not missing:
+        return paths
+    setup = build()
+    setup = TrainingSetup(setup.split, setup.spec, setup.codes, params)
+    if fresh or not _written(spark, paths.codes):
+        write_split(spark, setup, paths)
+    if missing:
+        fit_models(spark, setup, paths, missing)
+    if not only:
+        write_results(spark, setup, paths)
     return paths
 
 
 def _listed_setup(spark: SparkSession, data_dir: str, list_name: str) -> Callable[[], TrainingSetup]:
-    return lambda: TrainingSetup(inputs.listed_split(spark, data_dir, list_name))
+    def build() -> TrainingSetup:
+        codes = series_codes(inputs.listed_daily(spark, data_dir, list_name))
+        return TrainingSetup(inputs.listed_split(spark, data_dir, list_name), codes=codes)
+
+    return build
 
 
 def standard_run(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
-                 params: ModelParams | None = None) -> RunPaths:
-    return ensure_run(spark, data_dir, f"listed-{list_name}", _listed_setup(spark, data_dir, list_name), params)
+                 params: ModelParams | None = None, **how) -> RunPaths:
+    build = _listed_setup(spark, data_dir, list_name)
+    return ensure_run(spark, data_dir, f"listed-{list_name}", build, params, **how)
 
 
 def train_and_compare(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
                       params: ModelParams | None = None) -> DataFrame:
     """The main job; returns the comparison ``label, mae, rmse, mape``."""
-    paths = standard_run(spark, data_dir, list_name, params)
+    paths = standard_run(spark, data_dir, list_name, params, fresh=True)
     return read_comparison_csv(spark, paths.comparison)
 
 
@@ -237,24 +294,30 @@ def prediction_table(spark: SparkSession, data_dir: str, list_name: str = DEFAUL
     return read_predictions_csv(spark, standard_run(spark, data_dir, list_name).predictions)
 
 
-def random_forest_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
-    preds = prediction_table(spark, data_dir, list_name)
-    return preds.where(F.col("rf_pred").isNotNull()).select(
-        "commodity", "arrival_date", "modal_price", "rf_pred"
-    )
+def _one_forecast(spark: SparkSession, data_dir: str, list_name: str, model: str, prediction: str,
+                  params: ModelParams | None) -> DataFrame:
+    paths = standard_run(spark, data_dir, list_name, params, only=model)
+    tests = spark.read.parquet(paths.split).where((F.col("split") == "test") & F.col("usable"))
+    scored = models.score(PipelineModel.load(f"{paths.root}/models/{model}"), tests, prediction)
+    return scored.select("commodity", "arrival_date", "modal_price", prediction)
 
 
-def boosted_trees_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
-    preds = prediction_table(spark, data_dir, list_name)
-    return preds.where(F.col("gbt_pred").isNotNull()).select(
-        "commodity", "arrival_date", "modal_price", "gbt_pred"
-    )
+def random_forest_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
+                           params: ModelParams | None = None) -> DataFrame:
+    """The forest's forecast of every usable test row; fits no other model."""
+    return _one_forecast(spark, data_dir, list_name, "forest", "rf_pred", params)
+
+
+def boosted_trees_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
+                           params: ModelParams | None = None) -> DataFrame:
+    """The boosted trees' forecast of every usable test row; fits no other model."""
+    return _one_forecast(spark, data_dir, list_name, "boosted", "gbt_pred", params)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Split count and normalised gain of each input of the boosted model."""
-    paths = standard_run(spark, data_dir, list_name)
-    return spark.read.parquet(paths.importance).select("feature", "importance", "gain")
+    paths = standard_run(spark, data_dir, list_name, only="boosted")
+    return models.split_importance(spark, paths.boosted).select("feature", "importance", "gain")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = TOP_FEATURES,
@@ -355,11 +418,12 @@ def leak_free_setup(spark: SparkSession, data_dir: str, list_name: str = DEFAULT
     cleaned = cutoff_filter_price_outliers(inputs.reports(spark, data_dir), clean_cutoff)
     listed = filter_series_allowlist(cleaned, inputs.watchlists(spark, data_dir), list_name)
     daily = daily_series(listed)
+    codes = series_codes(daily)
     features = leak_free_features(daily)
     split = common_cutoff_split(features, split_cutoff).withColumns(
         {"min_price": F.lit(None).cast("double"), "max_price": F.lit(None).cast("double")}
     )
-    return TrainingSetup(split)
+    return TrainingSetup(split, codes=codes)
 
 
 def leak_free_run(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
@@ -408,7 +472,7 @@ def next_report_forecast(spark: SparkSession, data_dir: str, list_name: str = DE
     )
 
 
-DEFAULT_GRID = ((3, 20, 0.1), (6, 20, 0.1), (3, 60, 0.1), (6, 60, 0.05))
+DEFAULT_GRID = tuple((depth, rounds, 0.03) for depth in (6, 4) for rounds in (400, 300, 200, 100))
 
 
 def parameter_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID,
@@ -417,31 +481,31 @@ def parameter_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID,
     slice: the last ``validation_fraction`` of each series' usable train rows.
 
     One row per grid point; ``best`` marks the lowest validation MAE, ties to
-    the earlier grid point.
+    the earlier grid point. A model with fewer rounds is the beginning of one
+    with more, so each depth and step size is fitted once, with most rounds.
     """
-    from mandicast.config import BoostParams
-
     split = inputs.listed_split(spark, data_dir, list_name)
     usable_train = split.where((F.col("split") == "train") & usable_column()).drop(
         "position", "n_series", "split"
     )
     inner = chronological_split(usable_train, validation_fraction)
-    inner = inner.withColumn("usable", F.lit(True)).cache()
-    fit_rows = inner.where(F.col("split") == "train")
-    val_rows = inner.where(F.col("split") == "test")
-    results = []
+    inner = inner.repartition(models.training_partitions(spark, inner.count())).cache()
+    rounds_of: dict[tuple[int, float], int] = {}
     for depth, rounds, step in grid:
-        params = BoostParams(max_iter=rounds, max_depth=depth, step_size=step)
-        model = models.boosted_pipeline(params).fit(fit_rows)
-        scored = models.score(model, val_rows, "gbt_pred")
-        mae = scored.agg(F.avg(F.abs(F.col("modal_price") - F.col("gbt_pred")))).first()[0]
-        results.append((int(depth), int(rounds), float(step), None if mae is None else float(mae)))
+        rounds_of[depth, step] = max(rounds, rounds_of.get((depth, step), 0))
+
+    def errors(setting: tuple[int, float]) -> list[float]:
+        params = BoostParams(max_iter=rounds_of[setting], max_depth=setting[0], step_size=setting[1])
+        fitted = models.boosted_pipeline(params).fit(inner.where("split = 'train'"))
+        rows = fitted.stages[0].transform(inner.where("split = 'test'"))
+        return fitted.stages[1].evaluateEachIteration(rows, "absolute") if not rows.isEmpty() else []
+
+    with ThreadPoolExecutor(len(rounds_of)) as pool:
+        found = dict(zip(rounds_of, pool.map(errors, rounds_of)))
     inner.unpersist()
-    best = min(
-        range(len(results)),
-        key=lambda i: (results[i][3] is None, results[i][3] if results[i][3] is not None else 0.0, i),
-    )
-    rows = [(d, r, s, m, i == best) for i, (d, r, s, m) in enumerate(results)]
+    maes = [found[depth, step][rounds - 1] if found[depth, step] else None for depth, rounds, step in grid]
+    best = min(range(len(maes)), key=lambda i: (maes[i] is None, maes[i] or 0.0, i))
+    rows = [(d, r, s, maes[i], i == best) for i, (d, r, s) in enumerate(grid)]
     return spark.createDataFrame(
         rows, "max_depth INT, n_rounds INT, step_size DOUBLE, val_mae DOUBLE, best BOOLEAN"
     )

@@ -91,6 +91,8 @@ def write_predictions_csv(predictions: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
