@@ -65,10 +65,10 @@ def boosted_pipeline(params: BoostParams, label: str = "modal_price",
     return Pipeline(stages=[assembler(), boosted])
 
 
-def training_partitions(spark: SparkSession, n_rows: int, rows_per_partition: int = 50_000) -> int:
+def training_partitions(n_rows: int, rows_per_partition: int = 10_000) -> int:
     """Partitions for a training set. Every partition sends its own statistics
     of every tree node, so more of them only pay off with more rows."""
-    return max(4, math.ceil(n_rows / rows_per_partition))
+    return max(1, math.ceil(n_rows / rows_per_partition))
 
 
 def score(model: PipelineModel, rows: DataFrame, prediction: str, usable: str = "usable") -> DataFrame:

@@ -11,16 +11,19 @@ forecasts (naive, forest, boosted) on the test rows and writes:
 * both fitted models and the series-code table,
 * split counts and gains of the boosted model's inputs.
 
-Output goes to a run folder under ``spark.checkpoint.dir``. The folder name
-is derived from the input files and the settings. Reporting and scoring jobs,
-also those of other applications, find the finished run there; once a report
-file is added or changed they fit anew. ``train_and_compare`` always fits.
+Every run has a folder of its own under ``spark.checkpoint.dir`` and is listed
+as finished once complete, so jobs that fit at the same time never touch each
+other's files. Runs are grouped by input files and settings. Reporting and
+scoring jobs, also those of other applications, use the newest finished run of
+their group; once a report file is added or changed they fit anew.
+``train_and_compare`` always fits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -61,6 +64,7 @@ from mandicast.operators.series import daily_series
 from mandicast.operators.split import chronological_split, common_cutoff_split
 from mandicast.plans import inputs
 from mandicast.plans.backtest import eligible_split, rank_series, state_split
+from mandicast.plans.reporting import log_table
 from mandicast.session import checkpoint_dir
 from mandicast.sources.tables import (
     read_comparison_csv,
@@ -106,10 +110,6 @@ class RunPaths:
     def importance(self) -> str:
         return f"{self.root}/importance"
 
-    def fitted(self, model: str) -> str:
-        """Written once ``models/<model>`` is complete."""
-        return f"{self.root}/fitted-{model}"
-
     @property
     def info(self) -> str:
         return f"{self.root}/run_info"
@@ -135,22 +135,21 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return digest.hexdigest()
 
 
-def run_paths(spark: SparkSession, data_dir: str, tag: str, params: ModelParams) -> RunPaths:
+def run_group(spark: SparkSession, data_dir: str, tag: str, params: ModelParams) -> str:
+    """The folder of all runs over the same input files with the same settings."""
     files = input_fingerprint(spark, data_dir)
     digest = hashlib.sha1(f"{files}|{data_dir}|{tag}|{params!r}".encode()).hexdigest()[:16]
-    return RunPaths(f"{checkpoint_dir(spark).rstrip('/')}/mandicast-runs/{tag}-{digest}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/mandicast-runs/{tag}-{digest}"
 
 
-def _written(spark: SparkSession, path: str) -> bool:
+def finished_run(spark: SparkSession, group: str, only: str | None) -> RunPaths | None:
+    """The newest finished run of a group, complete or with the model ``only``."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        runs = spark.read.parquet(f"{group}/finished/*")
     except AnalysisException:
-        return False
-
-
-def _key_columns(spec: SeriesSpec) -> list[str]:
-    return [*spec.keys, spec.date]
+        return None
+    newest = runs.where(F.col("models").isin("all", only or "all")).orderBy(F.desc("finished_at")).first()
+    return RunPaths(newest["root"]) if newest else None
 
 
 def write_split(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> None:
@@ -169,7 +168,7 @@ def fit_models(spark: SparkSession, setup: TrainingSetup, paths: RunPaths, which
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no usable train rows to fit on")
-    train = train.repartition(models.training_partitions(spark, n_train)).cache()
+    train = train.repartition(models.training_partitions(n_train)).cache()
     pipelines = {
         "forest": models.forest_pipeline(setup.params.forest, setup.spec.value),
         "boosted": models.boosted_pipeline(setup.params.boost, setup.spec.value),
@@ -177,7 +176,6 @@ def fit_models(spark: SparkSession, setup: TrainingSetup, paths: RunPaths, which
 
     def fit(name: str) -> None:
         pipelines[name].fit(train).write().overwrite().save(f"{paths.root}/models/{name}")
-        spark.range(1).write.mode("overwrite").parquet(paths.fitted(name))
 
     with ThreadPoolExecutor(len(which)) as pool:
         list(pool.map(fit, which))
@@ -239,27 +237,28 @@ def ensure_run(
     fresh: bool = False,
     only: str | None = None,
 ) -> RunPaths:
-    """The run for (input files, tag, params), finished first where it is not.
+    """The newest run for (input files, tag, params), made first where there is none.
 
-    ``fresh`` fits even if it is. ``only`` names the one model the caller
-    needs; the run then has its split table and that model at least.
+    ``fresh`` makes a new one in any case. ``only`` names the one model the
+    caller needs; the run then has its split table and that model at least.
     """
     params = params or ModelParams()
-    paths = run_paths(spark, data_dir, tag, params)
-    if not fresh and _written(spark, paths.info):
-        return paths
-    wanted = [only] if only else ["forest", "boosted"]
-    missing = [name for name in wanted if fresh or not _written(spark, paths.fitted(name))]
-    if only and not missing:
-        return paths
+    group = run_group(spark, data_dir, tag, params)
+    found = None if fresh else finished_run(spark, group, only)
+    if found:
+        return found
+    paths = RunPaths(f"{group}/{uuid.uuid4().hex}")
     setup = build()
     setup = TrainingSetup(setup.split, setup.spec, setup.codes, params)
-    if fresh or not _written(spark, paths.codes):
+    if only:
         write_split(spark, setup, paths)
-    if missing:
-        fit_models(spark, setup, paths, missing)
-    if not only:
-        write_results(spark, setup, paths)
+        fit_models(spark, setup, paths, [only])
+    else:
+        fit_and_write(spark, setup, paths)
+    done = spark.range(1).select(
+        F.lit(paths.root).alias("root"), F.lit(only or "all").alias("models"), F.current_timestamp().alias("finished_at")
+    )
+    done.write.parquet(f"{group}/finished/{uuid.uuid4().hex}")
     return paths
 
 
@@ -349,7 +348,10 @@ def forecast_report_tables(spark: SparkSession, data_dir: str, k: int = TOP_SERI
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_report_tables(spark, data_dir).rows
+    """Actual and forecast prices of the top series; logs the errors by model."""
+    report = forecast_report_tables(spark, data_dir)
+    log_table("Errors by model", report.comparison_long)
+    return report.rows
 
 
 def check_codes(saved: DataFrame, current: DataFrame, spec: SeriesSpec = NATIONAL) -> None:
@@ -439,14 +441,15 @@ def leak_free_train_and_compare(spark: SparkSession, data_dir: str, list_name: s
     return read_comparison_csv(spark, leak_free_run(spark, data_dir, list_name, params).comparison)
 
 
-def next_report_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+def next_report_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
+                         params: ModelParams | None = None) -> DataFrame:
     """Forecast of each listed series' next report after its last date.
 
     A future row (last date + 1 day) is appended to every series; its
     history features come from the last reports, as for any other row, and
     the leak-free models saved by the leak-free training job score it.
     """
-    paths = leak_free_run(spark, data_dir, list_name)
+    paths = leak_free_run(spark, data_dir, list_name, params)
     daily = inputs.listed_daily(spark, data_dir, list_name)
     last = daily.groupBy("commodity").agg(F.max("arrival_date").alias("last_date"))
     future = last.select(
@@ -489,7 +492,7 @@ def parameter_search(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID,
         "position", "n_series", "split"
     )
     inner = chronological_split(usable_train, validation_fraction)
-    inner = inner.repartition(models.training_partitions(spark, inner.count())).cache()
+    inner = inner.repartition(models.training_partitions(inner.count())).cache()
     rounds_of: dict[tuple[int, float], int] = {}
     for depth, rounds, step in grid:
         rounds_of[depth, step] = max(rounds, rounds_of.get((depth, step), 0))
@@ -530,7 +533,8 @@ def spike_classifier_result(spark: SparkSession, data_dir: str, threshold: float
     rows = split.join(labels, ["commodity", "arrival_date"], "inner").where(
         F.col("spike").isNotNull() & usable_column(FEATURE_COLUMNS, "spike")
     ).withColumn("spike_label", F.col("spike").cast("double"))
-    rows = rows.cache()
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = models.spike_classifier_pipeline().fit(train)
@@ -548,4 +552,7 @@ def spike_classifier_result(spark: SparkSession, data_dir: str, threshold: float
 
 
 def spike_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spike_classifier_result(spark, data_dir).predictions
+    """The chance of a jump for every labelled test row; logs how good it is."""
+    result = spike_classifier_result(spark, data_dir)
+    log_table("Jumps on test rows", result.summary)
+    return result.predictions
