@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mandicast.config import REPORT_KEY
 from mandicast.functions.dates import date_status, parse_report_date
 from mandicast.operators.clean import exact_median
-from mandicast.operators.joins import join_small, sized_broadcast
+from mandicast.operators.joins import join_small
 
 
 def report_validation_summary(raw: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def merge_report_versions(spark, incoming: DataFrame, path: str, replace: bool =
     """Merge report lines into the current-reports table at ``path``.
 
     The table is partitioned by report month. A merge reads only the months
-    the incoming lines touch (a null-safe semi join the scan prunes by),
+    the incoming lines touch (named in the scan's partition filter),
     keeps the latest version per key over old and new rows, and rewrites
     just those months with dynamic partition overwrite. The merged rows are
     checkpointed first, so the months being replaced are no longer read
@@ -201,11 +201,11 @@ def merge_report_versions(spark, incoming: DataFrame, path: str, replace: bool =
         merged = latest_report_versions(incoming)
         mode_option = "static"
     else:
-        touched = incoming.select(month.alias("_m")).distinct()
-        current = spark.read.parquet(path)
-        current = current.join(
-            sized_broadcast(touched), current["report_month"].eqNullSafe(F.col("_m")), "left_semi"
-        ).drop("report_month")
+        months = [row[0] for row in incoming.select(month).distinct().collect()]
+        own = F.col("report_month").isin([m for m in months if m])
+        if None in months:
+            own = own | F.col("report_month").isNull()
+        current = spark.read.parquet(path).where(own).drop("report_month")
         merged = latest_report_versions(
             current.unionByName(incoming.select(*current.columns))
         )

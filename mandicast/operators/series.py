@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandicast.config import NATIONAL, PRICE_COLUMNS, SeriesSpec
+from mandicast.operators.joins import join_small
 
 
 def _not_null(cols: Sequence[str]) -> Column:
@@ -265,3 +266,22 @@ def calendar_regularize(daily: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFr
         F.coalesce(F.col("_y"), interpolated).alias(spec.value),
         "observed",
     )
+
+
+def market_price_premium(reports: DataFrame, daily: DataFrame) -> DataFrame:
+    """Mean of price over national price per (commodity, state, district, market).
+
+    ``price_ratio`` is above 1 where a market pays more than the ``daily`` price
+    of the same day. Only reports with a market and a price count, on days whose
+    national price is above 0. Reports are summed per market and day first, so
+    the join sees one row for each.
+    """
+    place = ["commodity", "state", "district", "market"]
+    priced = reports.where("market IS NOT NULL AND modal_price IS NOT NULL")
+    days = priced.groupBy(*place, "arrival_date").agg(F.sum("modal_price").alias("_sum"), F.count("*").alias("_n"))
+    national = daily.where("modal_price > 0").select("commodity", "arrival_date", F.col("modal_price").alias("_all"))
+    return join_small(days, national, ["commodity", "arrival_date"], "inner").groupBy(*place).agg(
+        (F.sum(F.col("_sum") / F.col("_all")) / F.sum("_n")).alias("price_ratio"),
+        F.sum("_n").alias("n_reports"),
+        F.count("*").alias("n_dates"),
+    )

@@ -85,9 +85,10 @@ def model_comparison(spark: SparkSession, data_dir: str, list_name: str = DEFAUL
 def series_error_breakdown(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Naive-forecast errors per commodity on its test rows."""
     naive = naive_forecast(spark, data_dir, list_name)
-    errs = metrics.grouped_errors(naive, ["commodity"], "naive_pred").drop("n_pairs")
-    counts = naive.groupBy("commodity").agg(F.count(F.lit(1)).alias("n_test"))
-    return counts.join(errs, "commodity").select("commodity", "n_test", "mae", "rmse", "mape")
+    errors = naive.groupBy("commodity").agg(
+        F.count(F.lit(1)).alias("n_test"), *metrics.error_aggs("modal_price", "naive_pred")
+    )
+    return errors.select("commodity", "n_test", "mae", "rmse", "mape")
 
 
 def comparison_long(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:

@@ -14,9 +14,11 @@ from mandicast.config import CLEAN_CUTOFF, DEFAULT_LIST
 from mandicast.operators import audits, clean
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
+from mandicast.plans.reporting import log
 from mandicast.plans.sql_common import with_steps
 from mandicast.session import job_output_dir
-from mandicast.sources.reports import ingest_reports as ingest, write_ingest
+from mandicast.sources.reports import CSV_REQUIRED, IngestResult, read_reports_csv, write_ingest
+from mandicast.sources.reports import ingest_reports as ingest
 
 
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,22 @@ def ingest_job(
 ) -> dict:
     """Ingest the folder's price reports and write the reports and quarantine
     tables; returns the kept and quarantined row counts."""
-    result = ingest(inputs.raw_reports(spark, data_dir), strict=strict)
-    return write_ingest(result, reports_path, quarantine_path)
+    return _write_and_log(ingest(inputs.raw_reports(spark, data_dir), strict=strict), reports_path, quarantine_path)
+
+
+def _write_and_log(result: IngestResult, reports_path: str, quarantine_path: str) -> dict:
+    counts = write_ingest(result, reports_path, quarantine_path)
+    log.info("ingest kept %(kept)d report lines and set %(quarantined)d aside", counts)
+    return counts
+
+
+def ingest_csv(
+    spark: SparkSession, csv_path: str, reports_path: str, quarantine_path: str, strict: bool = True
+) -> DataFrame:
+    """Ingest headed CSV files; write the reports and quarantine tables and
+    return the reports as written, in the columns that such files have."""
+    _write_and_log(ingest(read_reports_csv(spark, csv_path), strict=strict), reports_path, quarantine_path)
+    return spark.read.parquet(reports_path).select(*CSV_REQUIRED)
 
 
 def ingest_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +117,10 @@ def upsert_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the folder's ingested reports into a current-reports table
-    under the job folder, one upload batch window at a time, and return the
-    merged table."""
+    under the job folder and return the merged table. A later call merges into
+    what the earlier one left."""
     path = job_output_dir(spark, data_dir, "current-reports")
-    audits.merge_report_versions(spark, inputs.reports(spark, data_dir), path, replace=True)
+    audits.merge_report_versions(spark, inputs.reports(spark, data_dir), path)
     return audits.read_current_reports(spark, path)
 
 

@@ -78,8 +78,11 @@ def drop_warmup_rows(spark: SparkSession, data_dir: str, list_name: str = DEFAUL
 
 def feature_preview(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST, n: int = 5) -> DataFrame:
     """The first ``n`` feature rows by commodity and date, inputs in model order."""
-    table = inputs.listed_features(spark, data_dir, list_name)
-    return table.select(*KEY, *FEATURE_COLUMNS, "modal_price").orderBy(*KEY).limit(n)
+    return first_features(inputs.listed_features(spark, data_dir, list_name), n)
+
+
+def first_features(features: DataFrame, n: int = 5) -> DataFrame:
+    return features.select(*KEY, *FEATURE_COLUMNS, "modal_price").orderBy(*KEY).limit(n)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:

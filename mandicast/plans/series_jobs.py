@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandicast.config import DEFAULT_LIST, MIN_DATES
+from mandicast.config import DEFAULT_LIST, MIN_DATES, PER_STATE
 from mandicast.operators import series
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
@@ -54,6 +54,17 @@ def calendar_regularize(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.calendar_regularize(inputs.all_daily(spark, data_dir))
 
 
+def state_calendar_regularize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar grid of every (commodity, state) series."""
+    return series.calendar_regularize(state_daily_series(spark, data_dir), PER_STATE)
+
+
+def market_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each market pays above or below the national daily price."""
+    cleaned = inputs.cleaned_reports(spark, data_dir)
+    return series.market_price_premium(cleaned, series.daily_series(cleaned))
+
+
 # Reference SQL: what the jobs above return, stated over the raw tables.
 
 DAILY_SERIES_SQL = with_steps(sc.TO_DAILY, "SELECT * FROM daily")
@@ -108,31 +119,41 @@ VOLATILITY_RANKING_SQL = with_steps(
 SELECT *, CAST(row_number() OVER (ORDER BY volatility DESC, commodity) AS INTEGER) AS rank FROM spread""",
 )
 
-CALENDAR_GRID_SQL = with_steps(
-    sc.TO_DAILY,
-    """, bounds AS (SELECT commodity, min(arrival_date) AS lo, max(arrival_date) AS hi FROM daily GROUP BY commodity),
-grid AS (
-  SELECT commodity, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS arrival_date FROM bounds
-),
+def _calendar_grid(daily: str, keys: str) -> str:
+    series = f"PARTITION BY {keys} ORDER BY arrival_date ROWS BETWEEN"
+    before = f"({series} UNBOUNDED PRECEDING AND CURRENT ROW)"
+    after = f"({series} CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    day = "CASE WHEN modal_price IS NOT NULL THEN arrival_date END"
+    return f""", bounds AS (SELECT {keys}, min(arrival_date) AS lo, max(arrival_date) AS hi FROM {daily} GROUP BY {keys}),
+grid AS (SELECT {keys}, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS arrival_date FROM bounds),
 joined AS (
-  SELECT g.commodity, g.arrival_date, d.modal_price, d.arrival_date IS NOT NULL AS observed
-  FROM grid g LEFT JOIN daily d ON g.commodity = d.commodity AND g.arrival_date = d.arrival_date
+  SELECT {keys}, arrival_date, modal_price, coalesce(observed, false) AS observed
+  FROM grid LEFT JOIN (SELECT *, true AS observed FROM {daily}) USING ({keys}, arrival_date)
 ),
 edges AS (
-  SELECT *,
-    last_value(CASE WHEN modal_price IS NOT NULL THEN arrival_date END IGNORE NULLS) OVER
-      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS d0,
-    last_value(modal_price IGNORE NULLS) OVER
-      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y0,
-    first_value(CASE WHEN modal_price IS NOT NULL THEN arrival_date END IGNORE NULLS) OVER
-      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS d1,
-    first_value(modal_price IGNORE NULLS) OVER
-      (PARTITION BY commodity ORDER BY arrival_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS y1
+  SELECT *, last_value({day} IGNORE NULLS) OVER {before} AS d0, last_value(modal_price IGNORE NULLS) OVER {before} AS y0,
+         first_value({day} IGNORE NULLS) OVER {after} AS d1, first_value(modal_price IGNORE NULLS) OVER {after} AS y1
   FROM joined
 )
-SELECT commodity, arrival_date,
+SELECT {keys}, arrival_date,
   coalesce(modal_price, y0 + (y1 - y0) * (CAST(arrival_date - d0 AS DOUBLE) / NULLIF(CAST(d1 - d0 AS DOUBLE), 0)))
     AS modal_price,
   observed
-FROM edges""",
+FROM edges"""
+
+
+CALENDAR_GRID_SQL = with_steps(sc.TO_DAILY, _calendar_grid("daily", "commodity"))
+
+STATE_CALENDAR_GRID_SQL = with_steps(
+    sc.TO_CLEANED + [sc.daily_from("cleaned", "state_daily", "commodity, state")],
+    _calendar_grid("state_daily", "commodity, state"),
+)
+
+MARKET_PREMIUM_SQL = with_steps(
+    sc.TO_DAILY,
+    """SELECT c.commodity, c.state, c.district, c.market, avg(c.modal_price / d.modal_price) AS price_ratio,
+       count(*) AS n_reports, count(DISTINCT c.arrival_date) AS n_dates
+FROM cleaned c JOIN daily d ON c.commodity = d.commodity AND c.arrival_date = d.arrival_date
+WHERE c.market IS NOT NULL AND c.modal_price IS NOT NULL AND d.modal_price > 0
+GROUP BY c.commodity, c.state, c.district, c.market""",
 )

@@ -55,6 +55,12 @@ CSV_REQUIRED = (
     "arrival_date",
 )
 
+# Texts that stand for a missing value in any CSV column.
+NULL_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 def _typed_raw(df: DataFrame) -> DataFrame:
     return df.select(
@@ -72,22 +78,25 @@ def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
 def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw report lines from headed CSV.
 
-    Every field is read as text and bound by header name. Prices go through
-    ``try_cast`` so tokens such as ``NA`` or an empty field become null, as
-    they do for a pandas reader. Doubled quotes inside quoted fields are
-    unescaped. ``batch_id`` and ``received_at`` are null when absent.
+    Every field is read as text and bound by header name; files of one folder
+    must share their header. The texts of :data:`NULL_TEXTS` become null, and so
+    do prices that are no number. Quoted fields may hold commas, line breaks and
+    doubled quotes, so a file is read by one task: give large inputs as many
+    files. ``batch_id`` and ``received_at`` are null when absent.
     """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("enforceSchema", False)
         .csv(path)
     )
     require_columns(df, CSV_REQUIRED, "report CSV")
     cols = []
     for f in RAW_SCHEMA.fields:
         if f.name in df.columns:
-            src = F.col(f.name)
+            src = F.when(~F.col(f.name).isin(*NULL_TEXTS), F.col(f.name))
             cols.append((src.try_cast(f.dataType) if f.name in PRICE_COLUMNS else src.cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))

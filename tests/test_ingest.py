@@ -53,3 +53,25 @@ def test_ingest_job_writes_both_tables_and_counts(spark, small_dir, scratch):
     assert counts["kept"] + counts["quarantined"] == raw
     assert not math.isnan(counts["kept"])
     assert spark.read.parquet(f"{scratch}/r").where(F.isnan("modal_price")).count() == 0
+
+
+def test_csv_columns_bind_by_name_and_keep_their_text(spark, scratch):
+    from mandicast.plans.cleaning import ingest_csv
+
+    lines = [
+        "modal_price,extra,commodity,market,state,district,variety,min_price,max_price,arrival_date",
+        '12.5,x,"Onion, ""red""", Lasalgaon ,S,D,"two\nlines",NA,,5-1-2024',
+        '"7",x,NA,null,S,D,"",1,2,31-02-2023',
+        "nan,x,onion,M,S,D,V,1,2,",
+    ]
+    with open(f"{scratch}/reports.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = ingest_csv(spark, f"{scratch}/reports.csv", f"{scratch}/r", f"{scratch}/q", strict=False).collect()
+    assert sorted(rows, key=lambda r: r["commodity"]) == [
+        ("S", "D", " Lasalgaon ", 'Onion, "red"', "two\nlines", None, None, 12.5, D(2024, 1, 5)),
+        ("S", "D", "M", "onion", "V", 1.0, 2.0, None, None),
+    ]
+    bad = spark.read.parquet(f"{scratch}/q").first()
+    assert bad["arrival_text"] == "31-02-2023" and bad["commodity"] is None and bad["variety"] is None
+    with pytest.raises(Exception):
+        ingest_csv(spark, f"{scratch}/reports.csv", f"{scratch}/r2", f"{scratch}/q2")

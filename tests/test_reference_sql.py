@@ -31,6 +31,8 @@ CASES = [
     (series_jobs.regional_coverage, series_jobs.STATE_COVERAGE_SQL),
     (series_jobs.volatility_ranking, series_jobs.VOLATILITY_RANKING_SQL),
     (series_jobs.calendar_regularize, series_jobs.CALENDAR_GRID_SQL),
+    (series_jobs.state_calendar_regularize, series_jobs.STATE_CALENDAR_GRID_SQL),
+    (series_jobs.market_price_premium, series_jobs.MARKET_PREMIUM_SQL),
     (feature_jobs.calendar_features, feature_jobs.CALENDAR_PARTS_SQL),
     (feature_jobs.lag_features, feature_jobs.LAGGED_PRICES_SQL),
     (feature_jobs.rolling_mean, feature_jobs.ROLLING_MEANS_SQL),
