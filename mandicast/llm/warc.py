@@ -11,12 +11,14 @@ add up, and then takes the page out of its chunked HTTP response.
 from __future__ import annotations
 
 import base64
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandicast.llm.arrays import pieces
 from mandicast.llm.storage import new_folder, saved
 
 SEGMENT_BYTES = 1 << 20
@@ -65,8 +67,8 @@ def unchunked(body: bytes) -> bytes | None:
 
 def _serialised(segment_bytes: int):
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
+        for rows in (rows for batch in batches for rows, _, _ in pieces(batch, "html")):
+            for page in rows.to_pylist():
                 first = page["first_id"]
                 digest = "sha1:" + base64.b32encode(bytes.fromhex(page["sha1"])).decode()
                 uri = (page["url"] or "about:blank").replace("\r", "%0D").replace("\n", "%0A")
@@ -101,7 +103,7 @@ def _serialised(segment_bytes: int):
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES, least_revisit: int = 0) -> None:
-    """Write ``pages(page_id, url, html)`` as uncompressed WARC files under ``path``.
+    """Write ``pages(page_id, url, html)`` as gzipped WARC files under ``path``.
 
     Among pages with equal html of at least ``least_revisit`` bytes the one
     with the smallest ``page_id`` is stored; the others refer to it. Null html
@@ -109,15 +111,17 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.filter("page_id is not null").select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"))
-    long = F.octet_length(html) >= least_revisit
-    shared = pages.filter(long).groupBy(F.col("sha1").alias("_s")).agg(F.min("page_id").alias("first_id"), F.count("*").alias("_n"))
-    joined = pages.join(shared.filter("_n > 1"), (F.col("sha1") == F.col("_s")) & long, "left")
-    first = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("first_id")
-    records = joined.select("page_id", "url", "html", "sha1", first).mapInArrow(_serialised(segment_bytes), "record binary")
+    # Copies are found by digest alone, so that the html moves once, by page.
+    digests = pages.filter(F.octet_length(html) >= least_revisit).select("page_id", "sha1")
+    shared = digests.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("_n")).filter("_n > 1")
+    revisits = digests.join(shared, "sha1").filter("page_id != first_id").dropDuplicates(["page_id", "sha1"])
+    revisits = revisits.select("page_id", "sha1", "first_id")
     size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    files = records.repartition(size // ARCHIVE_BYTES + 1, F.xxhash64("record"))
+    files = pages.repartition(size // ARCHIVE_BYTES + 1, "page_id", "sha1")
+    files = files.join(revisits, ["page_id", "sha1"], "left")
+    records = files.select("page_id", "url", "html", "sha1", "first_id").mapInArrow(_serialised(segment_bytes), "record binary")
     # The writer copies the bytes of a string as they are.
-    files.select(F.col("record").cast("string")).write.text(path)
+    records.select(F.col("record").cast("string")).write.text(path, compression="gzip")
 
 
 def _parsed(archive: bytes) -> Iterator[tuple]:
@@ -148,7 +152,7 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for archive in batch.column(0):
             rows, size = [], 0
-            for row in _parsed(archive.as_py()):
+            for row in _parsed(gzip.decompress(archive.as_py())):
                 rows.append(row)
                 size += len(row[-1])
                 if size > 4 << 20:
