@@ -9,7 +9,7 @@ The exact median is computed without holding any group in memory: reports
 are first counted per (commodity, price) with map-side combining, and the
 middle ranks are then found by a running sum over those distinct prices.
 Quoted prices repeat a lot, so the counted table is far smaller than the
-reports, and it is the only thing a commodity's task has to sort.
+reports, and only the prices close to the median are sorted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,14 @@ from mandicast.config import HIGH_RATIO, LOW_RATIO
 from mandicast.operators.joins import join_small, sized_broadcast
 
 
+def value_band(value: Column) -> Column:
+    """Bands about one percent wide, in the order of the values; null for null.
+
+    A group has some thousand bands at most, however many values it has.
+    """
+    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * 100)
+
+
 def exact_median(
     df: DataFrame,
     value: str,
@@ -40,37 +48,47 @@ def exact_median(
     non-null value get a null median and a count of 0. With no keys the
     result is one row over the whole table.
 
-    One scan and two shuffles: a map-side combined count per (keys, value),
-    then one sort per key group over its distinct values, from which both
-    the count and the middle values are read.
+    Values are first counted. Counts per :func:`value_band` then show which
+    bands hold the middle ranks, and only the values of those bands are sorted,
+    so no task ever holds all values of a group.
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
     counted = df.groupBy(*keys, value).agg(F.sum(w).cast("long").alias("_c"))
     present = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        *keys,
-        value,
-        present.alias("_p"),
-        F.sum(present).over(running).alias("_cum"),
-        F.sum(present).over(part).alias("_n"),
-    )
+    counted = counted.select(*keys, value, present.alias("_p"), value_band(F.col(value)).alias("_band"))
+
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_p")
 
     def covers(rank: Column) -> Column:
-        return (F.col("_p") > 0) & (start < rank) & (F.col("_cum") >= rank)
+        return (F.col("_p") > 0) & (F.col("_cum") - F.col("_p") < rank) & (F.col("_cum") >= rank)
 
-    middle = ranked.groupBy(*keys).agg(
-        F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
-        F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
-        F.max("_n").cast("long").alias(count_name),
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    bands = counted.groupBy(*keys, "_band").agg(F.sum("_p").alias("_p"))
+    bands = bands.withColumns(
+        {"_cum": F.sum("_p").over(group.orderBy("_band").rowsBetween(*so_far)), "_n": F.sum("_p").over(group)}
     )
-    result = middle.select(
-        *keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name), count_name
+    middle = bands.where(covers(lo) | covers(hi) | (F.col("_n") == 0)).select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        F.col("_band").alias("_middle"),
+        (F.col("_cum") - F.col("_p")).alias("_before"),
+        "_n",
+    )
+    same = F.col("_band").eqNullSafe(F.col("_middle"))
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(*so_far)
+    ranked = counted.join(middle, same).withColumn("_cum", F.col("_before") + F.sum("_p").over(in_band))
+    result = (
+        ranked.groupBy(*keys)
+        .agg(
+            F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
+            F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
+            F.max("_n").cast("long").alias(count_name),
+        )
+        .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name), count_name)
     )
     if not keys:
         # An empty input has no group at all; the whole-table median is one row.
