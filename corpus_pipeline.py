@@ -6,6 +6,7 @@ input tables. Between stages the documents are written to the shared folder.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,18 @@ from pyspark.sql import functions as F
 from mandicast.llm import decontaminate, language, line_dedup, near_dup, packing
 from mandicast.llm.storage import saved
 
+log = logging.getLogger("mandicast")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents in which no language can be recognised.
+
+    Without labels to learn languages from, every document with a letter stays.
+    """
     model = language.train(docs.filter(~language.held_out()))
+    if not model.languages:
+        log.warning("no document is labelled with its language, so none could be judged; all with a letter are kept")
+        return docs.filter(language.has_letter())
     guessed = language.identify(docs, model)
     return guessed.filter(guessed["lang_pred"] != language.UNDETERMINED).select(docs.columns)
 

@@ -202,6 +202,11 @@ def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: i
     return model
 
 
+def has_letter() -> Column:
+    """Whether ``text`` holds a letter of any script; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the mean probability of it.
 
@@ -218,7 +223,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {"lang_pred": pa.array(model.languages).take(best), "score": chances.max(axis=1)}
 
     guessed = with_text_columns(docs, {"lang_pred": "string", "score": "double"}, compute)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("lang_pred").isNotNull()
+    lettered = has_letter() & F.col("lang_pred").isNotNull()
     score = F.when(lettered, F.least("score", F.lit(1.0))).otherwise(0.0)
     language = F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED)
     return guessed.select(*[c for c in guessed.columns if c not in ("lang_pred", "score")], language.alias("lang_pred"), score.alias("score"))
