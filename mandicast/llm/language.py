@@ -184,17 +184,19 @@ class LanguageModel:
 def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """A model of the languages in ``labelled(text, lang)``.
 
-    Learns from at most ``sample_texts`` texts of each language, picked by hash,
-    and from at most ``sample_chars`` characters of each, at a place picked by
-    hash. Rows without text or language are left out.
+    Learns from at most ``sample_texts`` different texts of each language, picked
+    by hash, and from at most ``sample_chars`` characters of each, at a place
+    picked by hash. Rows without text or language are left out.
     """
-    pick = F.xxhash64("text")
-    order = Window.partitionBy("lang").orderBy(pick, F.char_length("text"))
-    known = labelled.filter("text is not null and lang is not null").select("lang", "text")
-    picked = known.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") <= sample_texts)
+    known = labelled.filter("text is not null and lang is not null")
+    known = known.select("lang", "text", F.xxhash64("text").alias("_pick"))
+    # Hashes are numbered without their texts, so only the sample's texts move.
+    order = Window.partitionBy("lang").orderBy("_pick")
+    picks = known.select("lang", "_pick").distinct().withColumn("_k", F.row_number().over(order))
+    picked = known.join(F.broadcast(picks.filter(F.col("_k") <= sample_texts)), ["lang", "_pick"], "left_semi")
     room = F.greatest(F.char_length("text") - sample_chars, F.lit(0)) + 1
-    cut = F.substring("text", (F.pmod(pick, room) + 1).cast("int"), F.lit(sample_chars))
-    sample = picked.select("lang", cut.alias("text")).orderBy("lang", "text").toArrow()
+    cut = F.substring("text", (F.pmod("_pick", room) + 1).cast("int"), F.lit(sample_chars))
+    sample = picked.select("lang", "_pick", cut.alias("text")).distinct().orderBy("lang", "text").toArrow()
     names = sample["lang"].to_pylist()
     model = LanguageModel(sorted(set(names)))
     number = {name: i for i, name in enumerate(model.languages)}

@@ -62,6 +62,16 @@ def test_language_is_recognised_in_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs.limit(3), nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda self, data, offsets, labels: learned.append(bytes(data)))
+    texts = [f"text {i} " for i in range(6)]
+    docs = spark.createDataFrame([("aa", t) for t in texts for _ in range(20)], "lang string, text string")
+    language.train(docs, sample_texts=5)
+    language.train(docs, sample_texts=10)
+    assert [len(x) for x in learned] == [5 * 7, 6 * 7] and learned[1] == "".join(texts).encode()
+
+
 def test_leaks_are_found_and_clean_documents_left(spark):
     rnd = random.Random(6)
     words = lambda n: " ".join(f"w{rnd.randint(0, 300)}" for _ in range(n))
