@@ -106,7 +106,9 @@ def test_packing_is_an_exact_round_trip(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     texts = ["It's  a test\n\n of 12 spaces ", None, "", "né " * 3000, "word " * 90, "word " * 90]
+    texts += ["one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext|>"]
     ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")
     rows = packing.pack_documents(table(spark, texts).coalesce(1), ranks, capacity=64).collect()
     for i, text in enumerate(texts):
