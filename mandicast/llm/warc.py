@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -65,12 +66,17 @@ def unchunked(body: bytes) -> bytes | None:
         parts.append(part)
 
 
+def payload_digest(sha1: bytes) -> str:
+    """A SHA-1 as archives write it."""
+    return "sha1:" + base64.b32encode(sha1).decode()
+
+
 def _serialised(segment_bytes: int):
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows, _, _ in pieces(batch, "html")):
             for page in rows.to_pylist():
                 first = page["first_id"]
-                digest = "sha1:" + base64.b32encode(bytes.fromhex(page["sha1"])).decode()
+                digest = payload_digest(bytes.fromhex(page["sha1"]))
                 uri = (page["url"] or "about:blank").replace("\r", "%0D").replace("\n", "%0A")
                 record_id = f"<urn:page:{page['page_id']}>"
                 headers = {
@@ -186,10 +192,15 @@ def reassemble(records: DataFrame) -> DataFrame:
 def _payload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads = []
-        for content, complete in zip(batch.column("content"), batch.column("complete").to_pylist()):
+        known = (batch.column(name).to_pylist() for name in ("complete", "type", "digest"))
+        for content, complete, kind, digest in zip(batch.column("content"), *known):
             head, _, body = content.as_py().partition(b"\r\n\r\n") if complete else (b"", b"", None)
             coded = b"\r\ntransfer-encoding: chunked" in head.lower()
-            payloads.append(unchunked(body) if coded else body)
+            payload = unchunked(body) if coded else body
+            # A revisit record bears the digest of a payload stored elsewhere.
+            if payload is not None and kind == "response" and (digest or "").startswith("sha1:"):
+                payload = payload if payload_digest(hashlib.sha1(payload).digest()) == digest else None
+            payloads.append(payload)
         columns = [c for c, name in zip(batch.columns, batch.schema.names) if name != "content"]
         names = [name for name in batch.schema.names if name != "content"]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(payloads, pa.binary())], [*names, "payload"])
@@ -199,7 +210,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files under ``path``, segments joined.
 
     ``payload`` is the HTTP body without its framing. It is null where segments
-    are missing or the framing is broken, and empty for revisit records.
+    are missing, the framing is broken or a response does not match its SHA-1
+    digest, and empty for revisit records.
     """
     archives = spark.read.format("binaryFile").load(path).select("content")
     schema = "record_id string, type string, uri string, digest string, refers_to string, complete boolean, payload binary"
@@ -207,7 +219,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archives back and report what each page became."""
+    """Archive every page, read the archives back and report what each page became.
+
+    Length and digest are null where the stored payload did not come back intact.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     path = new_folder(pages, "warc")
     write_archives(pages, path)
@@ -223,6 +238,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = saved(records, "archived-pages")
     stored = records.filter("record_type = 'response'")
     stored = stored.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_stored"))
-    length = F.coalesce("_stored", "payload_bytes").alias("payload_bytes")
-    columns = ["page_id", length, "payload_digest", "record_type", "refers_to"]
+    length = F.when(F.col("record_type") == "revisit", F.col("_stored")).otherwise(F.col("payload_bytes"))
+    digest = F.when(length.isNotNull(), F.col("payload_digest")).alias("payload_digest")
+    columns = ["page_id", length.alias("payload_bytes"), digest, "record_type", "refers_to"]
     return records.join(stored, "refers_to", "left").select(*columns)

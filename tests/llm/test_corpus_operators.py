@@ -1,5 +1,7 @@
 """Near copies, languages, leaks, archives, shuffling and tool calls, on rows made up here."""
 
+import gzip
+import pathlib
 import random
 
 import numpy as np
@@ -100,6 +102,17 @@ def test_archives_round_trip_in_segments(spark, scratch):
     assert read["<urn:page:2>"].refers_to == "<urn:page:1>"
 
 
+def test_damaged_payload_of_the_same_length_is_noticed(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a/1", "first page"), (2, "http://a/2", "other page")], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/warc")
+    # Damaged on purpose for the test.
+    for n, file in enumerate(pathlib.Path(f"{scratch}/warc").glob("*.gz")):
+        damaged = gzip.decompress(file.read_bytes()).replace(b"first page", b"fxrst page")
+        pathlib.Path(f"{scratch}/damaged-{n}.gz").write_bytes(gzip.compress(damaged))
+    read = {r.record_id: r.payload for r in warc.read_archives(spark, f"{scratch}/damaged-*.gz").collect()}
+    assert read == {"<urn:page:1>": None, "<urn:page:2>": b"other page"}
+
+
 def test_missing_segments_are_noticed(spark):
     columns = "record_id string, type string, uri string, digest string, refers_to string, segment int, origin string, total_length long, content binary"
     segment = lambda n, total: (f"r{n}", "response", None, None, None, n, "r1", total, b"ab")
