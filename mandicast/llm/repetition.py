@@ -55,6 +55,34 @@ def shared_lengths(
     return shared
 
 
+def _by_words(
+    symbols: np.ndarray, words: np.ndarray, text: np.ndarray, end: np.ndarray, width: int
+) -> np.ndarray:
+    """``symbols`` of ``width`` words each, renumbered in the order of their single words.
+
+    Suffixes then stand next to those they share most words with, not only most
+    whole symbols. Only symbols that occur again, and those right after them,
+    decide an order; the others just stay apart.
+    """
+    n = len(symbols)
+    by_symbol = np.argsort(symbols, kind="stable")
+    alike = symbols[by_symbol[1:]] == symbols[by_symbol[:-1]]
+    used = np.zeros(n + width, bool)
+    again = np.concatenate([by_symbol[1:][alike], by_symbol[:-1][alike]])
+    used[again] = used[again + width] = True
+    near = np.flatnonzero(used[:n])
+    keys = []
+    for k in reversed(range(width)):
+        at = near + k
+        keys.append(np.where(at < end[near], words[np.minimum(at, n - 1)], np.uint64(0)))
+    near = near[np.lexsort([*keys, text[near]])]
+    new = np.ones(len(near), np.int64)
+    new[1:] = symbols[near[1:]] != symbols[near[:-1]]
+    result = np.arange(n, 2 * n)
+    result[near] = np.cumsum(new) - 1
+    return result
+
+
 def repeated_words(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text: words inside repeated passages, and the longest passage.
 
@@ -73,7 +101,7 @@ def repeated_words(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tup
     windows = window_hashes(state, min_words)
     whole = np.flatnonzero(np.arange(len(windows)) + min_words <= end[: len(windows)])
     symbols[whole] = mix(windows[whole] ^ mix(text[whole].astype(np.uint64)))
-    order, _ = suffix_order(symbols, min_words)
+    order, _ = suffix_order(_by_words(symbols, words, text, end, min_words), min_words)
     alike = np.flatnonzero(symbols[order[1:]] == symbols[order[:-1]])
     a, b = order[alike], order[alike + 1]
     lengths = shared_lengths(state, a, b, end[a], end[b])

@@ -53,6 +53,22 @@ def test_repetition_counts_match_brute_force(spark):
         assert not (row.kept and row.base_failed)
 
 
+def test_longest_repeat_among_several_occurrences():
+    rnd = random.Random(7)
+    for _ in range(300):
+        texts = []
+        for _ in range(3):
+            passage = [rnd.randint(1, 3) for _ in range(30)]
+            parts = [passage[: rnd.randint(4, 30)] + [rnd.randint(4, 9)] for _ in range(rnd.randint(0, 5))]
+            texts.append([word for part in parts for word in part])
+        bounds = np.cumsum([0, *map(len, texts)])
+        words = np.array([w * 0x9E3779B97F4A7C15 % 2**64 for t in texts for w in t], np.uint64)
+        _, found = repetition.repeated_words(words, bounds, 8)
+        for text, longest in zip(texts, found):
+            spans = lambda n: [tuple(text[i : i + n]) for i in range(len(text) - n + 1)]
+            assert longest == max((n for n in range(8, len(text)) if len(set(spans(n))) < len(spans(n))), default=0)
+
+
 def test_long_pasted_passage_is_rejected(spark):
     words = [f"w{i}" for i in range(400)]
     pasted = words + words[:60]
