@@ -123,7 +123,8 @@ class ForestParams:
     max_depth: int = 10
     min_instances_per_node: int = 3
     feature_subset: str = "all"
-    max_bins: int = 255
+    # A node sends a statistic of each bin, however few rows it has.
+    max_bins: int = 64
     seed: int = 42
 
 

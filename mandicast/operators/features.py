@@ -81,14 +81,14 @@ def add_features(
     daily: DataFrame,
     spec: SeriesSpec = NATIONAL,
     codes: DataFrame | None = None,
+    coded: bool = True,
 ) -> DataFrame:
     """Every daily row with calendar, history, range and code features.
 
     Nothing is dropped here; :func:`drop_warmup` removes rows without full
-    history. ``codes`` defaults to :func:`series_codes` of ``daily``.
+    history. ``codes`` defaults to :func:`series_codes` of ``daily``, which
+    computes the series once more; without ``coded`` the code is null instead.
     """
-    if codes is None:
-        codes = series_codes(daily, spec)
     cols = {}
     cols.update(calendar_columns(F.col(spec.date)))
     cols.update(lag_columns(spec))
@@ -96,6 +96,10 @@ def add_features(
     cols["pct_change_3"] = momentum_column(spec)
     cols["price_range"] = price_range_column()
     featured = daily.withColumns(cols)
+    if not coded:
+        return featured.withColumn(spec.code, F.lit(None).cast("int"))
+    if codes is None:
+        codes = series_codes(daily, spec)
     return join_small(featured, codes.select(*spec.keys, spec.code), list(spec.keys), "left")
 
 
@@ -111,15 +115,16 @@ def build_features(
     daily: DataFrame,
     spec: SeriesSpec = NATIONAL,
     codes: DataFrame | None = None,
+    coded: bool = True,
 ) -> DataFrame:
     """The feature table: keys, the daily columns and 17 features."""
-    table = drop_warmup(add_features(daily, spec, codes))
+    table = drop_warmup(add_features(daily, spec, codes, coded))
     return table.select(*spec.keys, spec.date, *FEATURE_TABLE_COLUMNS)
 
 
 def warmup_counts(daily: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
     """Per series: ``n_daily``, ``n_kept`` and ``n_dropped`` by the warm-up rule."""
-    featured = add_features(daily, spec)
+    featured = add_features(daily, spec, coded=False)
     complete = F.lit(True)
     for c in HISTORY_FEATURES:
         complete = complete & F.col(c).isNotNull()
@@ -196,7 +201,7 @@ def spike_labels(
     w = series_window(spec)
     y = F.col(spec.value)
     nxt = F.lead(y, 1).over(w)
-    featured = add_features(daily, spec).withColumn("next_price", nxt)
+    featured = add_features(daily, spec, coded=False).withColumn("next_price", nxt)
     kept = drop_warmup(featured)
     change = F.try_divide(F.col("next_price"), F.when(y != 0, y)) - F.lit(1.0)
     return kept.select(

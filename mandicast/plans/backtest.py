@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mandicast.config import (
+    DAILY_COLUMNS,
     DEFAULT_LIST,
     MIN_DATES,
     NAIVE_LABEL,
@@ -23,12 +24,15 @@ from mandicast.config import (
 )
 from mandicast.operators import metrics
 from mandicast.operators.features import build_features, series_codes
+from mandicast.operators.gaps import gap_aware_forecasts
 from mandicast.operators.joins import join_small, sized_broadcast
 from mandicast.operators.series import daily_series, keep_covered_series
 from mandicast.operators.split import chronological_split, test_rows, train_rows
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
+from mandicast.plans.reporting import log_table
 from mandicast.plans.sql_common import with_steps
+from mandicast.session import checkpoint_dir
 
 # Forecasts SQL can reproduce: the naive forecast and two moving averages.
 SIMPLE_FORECASTS = {
@@ -64,13 +68,13 @@ def naive_summary(split: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:
 
 def naive_backtest(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Naive back-test of the watch-list series: ``label, n_test, mae, rmse, mape``."""
-    summary = naive_summary(inputs.listed_split(spark, data_dir, list_name))
+    summary = naive_summary(inputs.listed_split(spark, data_dir, list_name, coded=False))
     return summary.select("label", "n_test", "mae", "rmse", "mape")
 
 
 def naive_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Every test row with its actual price and ``naive_pred = lag_1``."""
-    tests = test_rows(inputs.listed_split(spark, data_dir, list_name))
+    tests = test_rows(inputs.listed_split(spark, data_dir, list_name, coded=False))
     return tests.select(
         "commodity", "arrival_date", "modal_price", F.col("lag_1").alias("naive_pred")
     )
@@ -78,7 +82,7 @@ def naive_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_
 
 def model_comparison(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Pooled errors of the naive and moving-average forecasts on test rows."""
-    tests = test_rows(inputs.listed_split(spark, data_dir, list_name))
+    tests = test_rows(inputs.listed_split(spark, data_dir, list_name, coded=False))
     return metrics.model_comparison(tests, SIMPLE_FORECASTS)
 
 
@@ -111,7 +115,7 @@ def rank_series(tests: DataFrame, k: int = TOP_SERIES, key: str = "commodity") -
 
 
 def top_series(spark: SparkSession, data_dir: str, k: int = TOP_SERIES, list_name: str = DEFAULT_LIST) -> DataFrame:
-    tests = test_rows(inputs.listed_split(spark, data_dir, list_name))
+    tests = test_rows(inputs.listed_split(spark, data_dir, list_name, coded=False))
     return rank_series(tests, k)
 
 
@@ -129,7 +133,7 @@ def forecast_vs_actual(
 
     ``commodity`` defaults to the series ranked first by :func:`top_series`.
     """
-    tests = test_rows(inputs.listed_split(spark, data_dir, list_name))
+    tests = test_rows(inputs.listed_split(spark, data_dir, list_name, coded=False))
     if commodity is None:
         chosen = rank_series(tests, 1).select("commodity")
         rows = tests.join(sized_broadcast(chosen), "commodity", "left_semi")
@@ -147,29 +151,29 @@ def forecast_vs_actual(
 
 
 def state_split(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES,
-                test_fraction: float = TEST_FRACTION) -> DataFrame:
+                test_fraction: float = TEST_FRACTION, coded: bool = True) -> DataFrame:
     """Split feature table of the (commodity, state) series with enough dates."""
     daily = daily_series(inputs.cleaned_reports(spark, data_dir), PER_STATE)
-    features = build_features(keep_covered_series(daily, min_dates, PER_STATE), PER_STATE)
+    features = build_features(keep_covered_series(daily, min_dates, PER_STATE), PER_STATE, coded=coded)
     return chronological_split(features, test_fraction, PER_STATE)
 
 
 def per_state_naive_backtest(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES) -> DataFrame:
     """Naive back-test over the state-level series: one pooled row."""
-    summary = naive_summary(state_split(spark, data_dir, min_dates), PER_STATE)
+    summary = naive_summary(state_split(spark, data_dir, min_dates, coded=False), PER_STATE)
     return summary.select("n_series", "n_test", "mae", "rmse", "mape")
 
 
 def eligible_split(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES,
-                   test_fraction: float = TEST_FRACTION) -> DataFrame:
+                   test_fraction: float = TEST_FRACTION, coded: bool = True) -> DataFrame:
     """Split feature table of every commodity with at least ``min_dates`` dates."""
     chosen = keep_covered_series(inputs.all_daily(spark, data_dir), min_dates)
-    return chronological_split(build_features(chosen), test_fraction)
+    return chronological_split(build_features(chosen, coded=coded), test_fraction)
 
 
 def eligible_naive_backtest(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES) -> DataFrame:
     """Naive back-test over every forecastable commodity: one pooled row."""
-    summary = naive_summary(eligible_split(spark, data_dir, min_dates))
+    summary = naive_summary(eligible_split(spark, data_dir, min_dates, coded=False))
     return summary.select("n_series", "n_test", "mae", "rmse", "mape")
 
 
@@ -203,7 +207,7 @@ def autoregression_coefficients(split: DataFrame, spec: SeriesSpec = NATIONAL) -
 
 def autoregressive_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Per-series autoregression on price differences, scored on test rows."""
-    split = inputs.listed_split(spark, data_dir, list_name)
+    split = inputs.listed_split(spark, data_dir, list_name, coded=False)
     coefs = autoregression_coefficients(split)
     tests = join_small(test_rows(split), coefs, ["commodity"], "left")
     a = F.coalesce(F.col("a"), F.lit(0.0))
@@ -219,6 +223,23 @@ def autoregressive_forecast(spark: SparkSession, data_dir: str, list_name: str =
     )
 
 
+def gap_aware_forecast(spark: SparkSession, data_dir: str, min_dates: int = MIN_DATES) -> DataFrame:
+    """State-level test rows forecast by a model that knows of days without reports,
+    next to the naive forecast; logs the errors of both."""
+    daily = daily_series(inputs.cleaned_reports(spark, data_dir), PER_STATE)
+    daily = keep_covered_series(daily, min_dates, PER_STATE).select(*PER_STATE.keys, "arrival_date", *DAILY_COLUMNS)
+    checkpoint_dir(spark)
+    daily = daily.checkpoint()
+    tests = test_rows(chronological_split(build_features(daily, PER_STATE, coded=False), TEST_FRACTION, PER_STATE))
+    day = [*PER_STATE.keys, "arrival_date"]
+    tests = tests.select(*day, F.col("lag_1").alias("naive_pred"), F.lit(True).alias("tested"))
+    rows = daily.select(*day, "modal_price").join(tests, day, "left")
+    rows = rows.withColumn("is_test", F.coalesce("tested", F.lit(False))).drop("tested")
+    found = gap_aware_forecasts(rows).select(*day, "modal_price", "naive_pred", "gap_pred", "ratio").checkpoint()
+    log_table("Errors by forecast", metrics.model_comparison(found, {NAIVE_LABEL: "naive_pred", "Gap-aware": "gap_pred"}))
+    return found
+
+
 # Reference SQL: what the jobs above return, stated over the raw tables.
 
 _TESTS = """
@@ -362,7 +383,7 @@ def arima_predictions(spark: SparkSession, data_dir: str, list_name: str = DEFAU
     modal_price, arima_pred, order``."""
     from mandicast.operators.arima import arima_coefficients, arima_prediction
 
-    split = inputs.listed_split(spark, data_dir, list_name)
+    split = inputs.listed_split(spark, data_dir, list_name, coded=False)
     coefs = arima_coefficients(train_rows(split))
     tests = join_small(test_rows(split), coefs, ["commodity"], "left")
     return tests.select(

@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mandicast.config import CLEAN_CUTOFF, DEFAULT_LIST
-from mandicast.operators import audits, clean
+from mandicast.operators import audits, clean, repair
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
-from mandicast.plans.reporting import log
+from mandicast.plans.reporting import log, log_table
 from mandicast.plans.sql_common import with_steps
 from mandicast.session import job_output_dir
 from mandicast.sources.reports import CSV_REQUIRED, IngestResult, read_reports_csv, write_ingest
@@ -53,6 +53,20 @@ def ingest_csv(
     return spark.read.parquet(reports_path).select(*CSV_REQUIRED)
 
 
+def repair_unit_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with prices in the wrong unit corrected; ``factor`` is 1 where none was.
+
+    Writes all reports by outcome, those that no factor repairs under
+    ``outcome=quarantined``, and logs how many there are of each.
+    """
+    path = job_output_dir(spark, data_dir, "repaired-reports")
+    repaired = repair.repair_unit_mixups(inputs.reports(spark, data_dir))
+    repaired.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = spark.read.schema(repaired.schema).parquet(path)
+    log_table("Reports by outcome", written.groupBy("outcome").count())
+    return written.where("outcome != 'quarantined'").drop("outcome")
+
+
 def ingest_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest without failing on bad dates, write the reports and quarantine
     tables under the job folder and return the reports table as written."""
@@ -266,3 +280,23 @@ SELECT state, district, market, commodity, variety, arrival_date, batch_id, rece
        min_price, max_price, modal_price
 FROM ranked WHERE rn = 1""",
 )
+
+REPAIRED_REPORTS_SQL = with_steps(
+    sc.TO_DAILY,
+    """, priced AS (SELECT commodity, arrival_date AS day, modal_price AS national FROM daily WHERE modal_price > 0),
+wanted AS (SELECT DISTINCT commodity, arrival_date FROM flagged WHERE side IS NOT NULL AND arrival_date IS NOT NULL),
+nearest AS (
+  SELECT w.commodity, w.arrival_date, arg_min(national, (abs(day - w.arrival_date), day)) AS national
+  FROM wanted w JOIN priced p ON w.commodity = p.commodity GROUP BY ALL
+),
+factors AS (
+  SELECT f.*, n.national,
+         CASE WHEN side IS NULL THEN 1.0::DOUBLE
+              ELSE list_filter([10.0, 100.0, 1000.0, 0.1, 0.01, 0.001]::DOUBLE[],
+                               lambda x: f.modal_price * x BETWEEN national * 0.5 AND national * 2)[1] END AS factor
+  FROM flagged f LEFT JOIN nearest n ON f.commodity = n.commodity AND f.arrival_date = n.arrival_date
+)
+SELECT batch_id, received_at, state, district, market, commodity, variety, min_price * factor AS min_price,
+       max_price * factor AS max_price, modal_price * factor AS modal_price, arrival_date, factor
+FROM factors WHERE factor IS NOT NULL""",
+)

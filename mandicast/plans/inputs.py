@@ -61,9 +61,9 @@ def all_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_features(
-    spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST
+    spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST, coded: bool = True
 ) -> DataFrame:
-    return build_features(listed_daily(spark, data_dir, list_name))
+    return build_features(listed_daily(spark, data_dir, list_name), coded=coded)
 
 
 def listed_split(
@@ -72,5 +72,7 @@ def listed_split(
     list_name: str = DEFAULT_LIST,
     test_fraction: float = TEST_FRACTION,
     spec: SeriesSpec = NATIONAL,
+    coded: bool = True,
 ) -> DataFrame:
-    return chronological_split(listed_features(spark, data_dir, list_name), test_fraction, spec)
+    """Split feature table of one watch list; ``coded`` as in ``add_features``."""
+    return chronological_split(listed_features(spark, data_dir, list_name, coded), test_fraction, spec)

@@ -35,7 +35,6 @@ from pyspark.sql.utils import AnalysisException
 
 from mandicast.config import (
     BOOSTED_LABEL,
-    CLEAN_CUTOFF,
     DEFAULT_LIST,
     FEATURE_COLUMNS,
     FOREST_LABEL,
@@ -52,6 +51,7 @@ from mandicast.config import (
     SeriesSpec,
 )
 from mandicast.operators import metrics, models
+from mandicast.operators.boosting import LeafwiseParams, fit_leafwise
 from mandicast.operators.clean import cutoff_filter_price_outliers, filter_series_allowlist
 from mandicast.operators.features import (
     feature_matrix,
@@ -64,7 +64,7 @@ from mandicast.operators.series import daily_series
 from mandicast.operators.split import chronological_split, common_cutoff_split
 from mandicast.plans import inputs
 from mandicast.plans.backtest import eligible_split, rank_series, state_split
-from mandicast.plans.reporting import log_table
+from mandicast.plans.reporting import log, log_table
 from mandicast.session import checkpoint_dir
 from mandicast.sources.tables import (
     read_comparison_csv,
@@ -313,6 +313,27 @@ def boosted_trees_forecast(spark: SparkSession, data_dir: str, list_name: str =
     return _one_forecast(spark, data_dir, list_name, "boosted", "gbt_pred", params)
 
 
+def leafwise_boosted_forecast(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
+                              params: LeafwiseParams | None = None) -> DataFrame:
+    """The forecast of every usable test row by trees that always split their best leaf.
+
+    Saves the model; logs how many splits use each input, and the errors next to those
+    of the naive forecast.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/mandicast-runs/leafwise-{uuid.uuid4().hex}"
+    inputs.listed_split(spark, data_dir, list_name).where(usable_column()).write.parquet(f"{path}/split")
+    split = spark.read.parquet(f"{path}/split")
+    model = fit_leafwise(split.where("split = 'train'"), FEATURE_COLUMNS, "modal_price",
+                         ["commodity", "arrival_date"], params)
+    model.save(spark, f"{path}/model")
+    log.info("splits by input: %s", model.split_counts())
+    tests = split.where("split = 'test'").withColumn("leafwise_pred", model.forecast())
+    tests.select("commodity", "arrival_date", "modal_price", "lag_1", "leafwise_pred").write.parquet(f"{path}/forecasts")
+    found = spark.read.parquet(f"{path}/forecasts")
+    log_table("Errors by model", metrics.model_comparison(found, {NAIVE_LABEL: "lag_1", "Leaf-wise trees": "leafwise_pred"}))
+    return found.drop("lag_1")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Split count and normalised gain of each input of the boosted model."""
     paths = standard_run(spark, data_dir, list_name, only="boosted")
@@ -414,15 +435,19 @@ def per_state_forecast(spark: SparkSession, data_dir: str, min_dates: int = MIN_
     return read_comparison_csv(spark, paths.comparison)
 
 
+def leak_free_reports(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
+                      cutoff: dt.date = SPLIT_CUTOFF) -> DataFrame:
+    """Listed reports, cleaned with medians that end where the test rows start."""
+    cleaned = cutoff_filter_price_outliers(inputs.reports(spark, data_dir), cutoff)
+    return filter_series_allowlist(cleaned, inputs.watchlists(spark, data_dir), list_name)
+
+
 def leak_free_setup(spark: SparkSession, data_dir: str, list_name: str = DEFAULT_LIST,
-                    clean_cutoff: dt.date = CLEAN_CUTOFF,
-                    split_cutoff: dt.date = SPLIT_CUTOFF) -> TrainingSetup:
-    cleaned = cutoff_filter_price_outliers(inputs.reports(spark, data_dir), clean_cutoff)
-    listed = filter_series_allowlist(cleaned, inputs.watchlists(spark, data_dir), list_name)
-    daily = daily_series(listed)
+                    cutoff: dt.date = SPLIT_CUTOFF) -> TrainingSetup:
+    daily = daily_series(leak_free_reports(spark, data_dir, list_name, cutoff))
     codes = series_codes(daily)
     features = leak_free_features(daily)
-    split = common_cutoff_split(features, split_cutoff).withColumns(
+    split = common_cutoff_split(features, cutoff).withColumns(
         {"min_price": F.lit(None).cast("double"), "max_price": F.lit(None).cast("double")}
     )
     return TrainingSetup(split, codes=codes)

@@ -15,6 +15,7 @@ CASES = [
     (cleaning.outlier_quarantine, cleaning.REJECTED_REPORTS_SQL),
     (cleaning.filter_series_allowlist, cleaning.LISTED_REPORTS_SQL),
     (cleaning.cutoff_median_outlier_filter, cleaning.CUTOFF_KEPT_REPORTS_SQL),
+    (cleaning.repair_unit_mixups, cleaning.REPAIRED_REPORTS_SQL),
     (cleaning.report_validation_summary, cleaning.BATCH_QUALITY_SQL),
     (cleaning.parse_report_date, cleaning.DATE_TEXT_AUDIT_SQL),
     (cleaning.commodity_name_audit, cleaning.NAME_COLLISIONS_SQL),
