@@ -256,10 +256,14 @@ def fit(labelled: Sequence[str], steps: int = 250, rate: float = 0.15, decay: fl
 
 
 def train(pages: DataFrame, n_pages: int = 100, n_made_up: int = 400, html: str = "html") -> Weights:
-    """Weights learned from ``n_pages`` of ``pages`` that mark their one article
-    themselves, and from ``n_made_up`` labelled pages of other designs."""
+    """Weights learned from up to ``n_pages`` of ``pages`` that mark their one article
+    themselves, and from ``n_made_up`` labelled pages of other designs.
+
+    The pages are a random draw of about eight times as many rows.
+    """
     tags = F.regexp_count(F.lower(html), F.lit(r"<(article|main)[\s>]"))
-    sample = pages.filter(tags == 1).select(html).orderBy(F.xxhash64(html)).limit(n_pages)
+    drawn = pages.select(html).sample(min(1.0, 8 * n_pages / max(1, pages.count())), seed=5)
+    sample = drawn.filter(tags == 1).orderBy(F.xxhash64(html)).limit(n_pages)
     rnd = random.Random(5)
     return fit([row[0] for row in sample.collect()] + [made_up_page(rnd) for _ in range(n_made_up)])
 
