@@ -7,17 +7,23 @@ when even the largest scores of its words stay under the threshold, then each
 block for which the same holds, and only what is left is scored item by item
 (block-max WAND, for some thousands of passages at a time). Scores are shares
 of what an item scores against itself, so one threshold suits long and short
-items. Hits are then verified word by word.
+items. Hits are then verified word by word: the answer must stand where the question
+does.
+
+A large benchmark is indexed in parts, and every passage is a query against each. The
+parts share their statistics, so the scores do not depend on how it was split.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mandicast.llm.arrays import (
@@ -31,9 +37,15 @@ from mandicast.llm.arrays import (
     window_hashes,
     with_text_columns,
 )
+from mandicast.llm.storage import saved
+
+# Each part of the index is built in one process and copied to every worker.
+PART_BYTES = 64 << 20
+# Answers of up to so many words must be there in full; of longer texts, half the words.
+SHORT_WORDS = 3
 
-# The index is built in one process and copied to every worker.
-MAX_ITEM_BYTES = 64 << 20
+SEPARATOR = WHITE_SPACE.copy()
+SEPARATOR[[ord(c) for c in string.punctuation]] = True
 BLOCK_ITEMS = 32
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
@@ -45,8 +57,11 @@ FOUND = (
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, A to Z in lower case, and where each text's words start."""
-    starts, ends = runs(~WHITE_SPACE[data], offsets)
+    """A hash per word, A to Z in lower case, and where each text's words start.
+
+    White space and ASCII punctuation stand between words.
+    """
+    starts, ends = runs(~SEPARATOR[data], offsets)
     return span_hashes(prefix_hashes(LOWER[data]), starts, ends), np.searchsorted(starts, offsets)
 
 
@@ -63,13 +78,31 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner]
 
 
+def passage(places: np.ndarray, n_words: int) -> slice:
+    """The stretch of a text, about as long as the item, that holds most of ``places``,
+    with some words around it for those next to the last match."""
+    if not len(places):
+        return slice(0, 0)
+    held = np.searchsorted(places, places + n_words) - np.arange(len(places))
+    best = int(held.argmax())
+    margin = SHINGLE_WORDS + SHORT_WORDS
+    return slice(max(0, int(places[best]) - margin), int(places[best + held[best] - 1]) + SHINGLE_WORDS + margin)
+
+
 @dataclass
 class ItemIndex:
-    """Postings by term and item, grouped in entries of one term and one block."""
+    """Postings by term and item, grouped in entries of one term and one block.
+
+    ``n_items``, ``mean_size`` and ``frequency`` (in how many items each of the terms
+    here occurs, by hash) are those of the whole benchmark.
+    """
 
     ids: list
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    n_items: int
+    mean_size: float
+    frequency: np.ndarray
 
     def __post_init__(self) -> None:
         words = [np.concatenate(parts) for parts in zip(self.questions, self.answers)]
@@ -79,10 +112,9 @@ class ItemIndex:
         self.terms, term = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]), return_inverse=True)
         key, tf = np.unique(term * max(1, len(words)) + item, return_counts=True)
         term, self.item = np.divmod(key, max(1, len(words)))
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (len(words) - df + 0.5) / (df + 0.5))
+        idf = np.log(1 + (self.n_items - self.frequency + 0.5) / (self.frequency + 0.5))
         size = np.array([len(w) for w in words], float)
-        norm = K1 * (1 - B + B * size / max(1.0, size.mean() if len(size) else 1))
+        norm = K1 * (1 - B + B * size / max(1.0, self.mean_size))
         impact = idf[term] * tf * (K1 + 1) / (tf + norm[self.item])
         self.impact = impact / np.bincount(self.item, impact, len(words))[self.item]
         self.n_blocks = len(words) // BLOCK_ITEMS + 1
@@ -144,27 +176,57 @@ class ItemIndex:
         for text, item, score in self.search(words, bounds, least_score):
             own = words[bounds[text] : bounds[text + 1]]
             width, wanted = self.shingles[item]
-            overlap = np.isin(wanted, window_hashes(prefix_hashes(own), width)).mean()
-            parts = [np.isin(p[item], own) for p in (self.questions, self.answers)]
-            both = all(np.sum(~part) <= max(1, len(part) // 2) for part in parts)
+            found = window_hashes(prefix_hashes(own), width)
+            overlap = np.isin(wanted, found).mean()
+            near = own[passage(np.flatnonzero(np.isin(found, wanted)), len(self.questions[item]) + len(self.answers[item]))]
+            parts = [np.isin(p[item], near) for p in (self.questions, self.answers)]
+            both = all(np.sum(~part) <= (len(part) // 2 if len(part) > SHORT_WORDS else 0) for part in parts)
             if overlap >= least_overlap and both:
                 shares = [float(part.mean()) if len(part) else 1.0 for part in parts]
                 yield text, item, score, float(overlap), *shares
 
 
-def build_index(items: DataFrame) -> ItemIndex:
-    """An index of ``items(item_id, question, answer)``; items without words are left out."""
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
-    if (size or 0) > MAX_ITEM_BYTES:
-        raise ValueError(f"test items take {size} bytes; an index holds {MAX_ITEM_BYTES}")
-    table = items.select("item_id", "question", "answer").orderBy("item_id", "question").toArrow()
-    parts = []
-    for name in ("question", "answer"):
-        words, bounds = word_hashes(*text_buffers(table[name]))
-        parts.append(np.split(words, bounds[1:-1]) if table.num_rows else [])
-    filled = [i for i, (q, a) in enumerate(zip(*parts)) if len(q) + len(a)]
-    ids = table["item_id"].to_pylist()
-    return ItemIndex([ids[i] for i in filled], *[[part[i] for i in filled] for part in parts])
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, bounds = word_hashes(*text_buffers(batch.column(1)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.diff(bounds))], ["n_words"])
+
+
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, bounds = word_hashes(*text_buffers(batch.column(1)))
+        item = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        pairs = np.unique(np.stack([item.astype(np.uint64), words]), axis=1)
+        part = batch.column(0).take(pa.array(pairs[0].astype(np.int64)))
+        yield pa.RecordBatch.from_arrays([part, pa.array(pairs[1].view(np.int64))], ["part", "term"])
+
+
+def build_indexes(items: DataFrame, part_bytes: int = PART_BYTES) -> Iterator[ItemIndex]:
+    """Indexes of ``items(item_id, question, answer)``, of about ``part_bytes`` of text each.
+
+    Items without words are left out.
+    """
+    items = items.select("item_id", "question", "answer", F.concat_ws(" ", "question", "answer").alias("text"))
+    items = items.filter(F.translate("text", string.punctuation, " " * len(string.punctuation)).rlike(r"[^\x20\x09-\x0D]"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = size // part_bytes + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)).cast("int"))
+    sizes = items.select("part", "text").mapInArrow(_sizes, "n_words bigint").agg(F.count("*"), F.avg("n_words")).first()
+    counts = items.select("part", "text").mapInArrow(_terms, "part int, term bigint").groupBy("part", "term").count()
+    counts = counts.withColumn("count", F.sum("count").over(Window.partitionBy("term")))
+    counts = saved(counts, "benchmark-terms")
+    for part in range(n_parts):
+        table = items.filter(F.col("part") == part).orderBy("item_id", "question").toArrow()
+        if not table.num_rows:
+            continue
+        texts = []
+        for name in ("question", "answer"):
+            words, bounds = word_hashes(*text_buffers(table[name]))
+            texts.append(np.split(words, bounds[1:-1]))
+        known = counts.filter(F.col("part") == part).toArrow()
+        order = np.argsort(known["term"].to_numpy().view(np.uint64))
+        frequency = known["count"].to_numpy()[order]
+        yield ItemIndex(table["item_id"].to_pylist(), *texts, sizes[0], sizes[1], frequency)
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
@@ -175,43 +237,58 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.8
+    docs: DataFrame,
+    items: DataFrame,
+    least_score: float = 0.6,
+    least_overlap: float = 0.8,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row for each document and test item that it contains.
 
     ``overlap`` is the share of the item's distinct five-word shingles found in
-    the document, and must reach ``least_overlap``; at least half the words of
-    both question and answer must be there too, though one may always be
-    missing. Null and empty texts contain
-    nothing, repeated rows are reported again, a null ``doc_id`` stays null.
+    the document, and must reach ``least_overlap``. Where most of them stand, at least
+    half the words of both question and answer must be too, and all of a text of up to
+    three words. Null and empty texts contain nothing, repeated rows are reported
+    again, a null ``doc_id`` stays null.
     """
-    index = build_index(items)
+    names = [field.split()[0] for field in FOUND.split(", ")]
 
-    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in pieces(batch, "text"):
-                hits = list(index.verified(data, offsets, least_score, least_overlap))
-                if hits:
-                    text, item, *numbers = zip(*hits)
-                    ids = [rows.column(0).take(pa.array(text)), pa.array([index.ids[i] for i in item], pa.int64())]
-                    names = [field.split()[0] for field in FOUND.split(", ")]
-                    yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers)], names)
+    def leaks(index: ItemIndex) -> DataFrame:
+        def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, data, offsets in pieces(batch, "text"):
+                    hits = list(index.verified(data, offsets, least_score, least_overlap))
+                    if hits:
+                        text, item, *numbers = zip(*hits)
+                        ids = [rows.column(0).take(pa.array(text)), pa.array([index.ids[i] for i in item], pa.int64())]
+                        yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(over, FOUND)
+        return docs.select("doc_id", "text").mapInArrow(over, FOUND)
+
+    found = [leaks(index) for index in build_indexes(items, part_bytes)]
+    if not found:
+        return docs.sparkSession.createDataFrame([], FOUND)
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.8
+    docs: DataFrame,
+    items: DataFrame,
+    least_score: float = 0.6,
+    least_overlap: float = 0.8,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """``docs`` without those that :func:`find_leaks` reports, other rows unchanged."""
-    index = build_index(items)
 
-    def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        leaked = np.zeros(rows.num_rows, bool)
-        leaked[[hit[0] for hit in index.verified(data, offsets, least_score, least_overlap)]] = True
-        return {"_leaked": leaked}
+    def without(docs: DataFrame, index: ItemIndex) -> DataFrame:
+        def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+            leaked = np.zeros(rows.num_rows, bool)
+            leaked[[hit[0] for hit in index.verified(data, offsets, least_score, least_overlap)]] = True
+            return {"_leaked": leaked}
+
+        return with_text_columns(docs, {"_leaked": "boolean"}, compute).filter("not _leaked").drop("_leaked")
 
-    return with_text_columns(docs, {"_leaked": "boolean"}, compute).filter("not _leaked").drop("_leaked")
+    return reduce(without, build_indexes(items, part_bytes), docs)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

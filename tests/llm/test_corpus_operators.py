@@ -5,10 +5,12 @@ import pathlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mandicast.llm import decontaminate, language, near_dup, shuffle, warc
+from mandicast.llm.arrays import text_buffers
 from mandicast.llm.components import connected
 from mandicast.llm.tool_calls import link_tool_calls
 
@@ -89,6 +91,66 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert decontaminate.find_leaks(docs, questions.limit(0)).isEmpty()
 
 
+def test_short_answers_must_stand_with_their_question(spark):
+    rnd = random.Random(9)
+    words = lambda n: " ".join(f"w{rnd.randint(0, 3000)}" for _ in range(n))
+    question = words(30)
+    items = spark.createDataFrame([(1, question, "Paris.")], "item_id long, question string, answer string")
+    texts = [f"{words(200)} {question} paris, {words(200)}", f"{words(200)} {question} Rome. {words(200)}",
+             f"Paris. {words(300)} {question} Rome. {words(300)} Paris.", f"{question} Paris"]
+    found = decontaminate.find_leaks(table(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.answer_overlap) for r in found) == [(0, 1.0), (3, 1.0)]
+
+
+@pytest.mark.parametrize("part_bytes", [decontaminate.PART_BYTES, 700])
+def test_search_matches_scores_of_all_items(spark, part_bytes):
+    """Every passage is scored against every item, with BM25 over the whole benchmark."""
+    rnd = random.Random(10)
+    word = lambda: f"w{min(rnd.randint(0, 60), rnd.randint(0, 60))}"
+    items = [[word() for _ in range(rnd.randint(4, 14))] for _ in range(90)]
+    texts = [[word() for _ in range(rnd.randint(0, 60))] for _ in range(25)]
+    for text in texts[:12]:
+        text[5:5] = rnd.choice(items)
+    rows = [(i, " ".join(words), "") for i, words in enumerate(items)]
+    table = spark.createDataFrame(rows, "item_id long, question string, answer string")
+    df = {w: sum(w in item for item in items) for item in items for w in item}
+    mean = np.mean([len(item) for item in items])
+
+    def impacts(item):
+        norm = decontaminate.K1 * (1 - decontaminate.B + decontaminate.B * len(item) / mean)
+        scores = {w: np.log(1 + (90 - df[w] + 0.5) / (df[w] + 0.5)) * item.count(w) * 2.2 / (item.count(w) + norm) for w in item}
+        return {w: s / sum(scores.values()) for w, s in scores.items()}
+
+    data, offsets = text_buffers(pa.array([" ".join(text) for text in texts]))
+    found, indexes = {}, list(decontaminate.build_indexes(table, part_bytes))
+    assert (len(indexes) > 1) == (part_bytes == 700)
+    for index in indexes:
+        for text, item, score in index.search(*decontaminate.word_hashes(data, offsets), 0.7):
+            found[text, index.ids[item], index.longest] = score
+    expected = {}
+    for index in indexes:
+        for i, text in enumerate(texts):
+            starts = range(0, max(1, len(text) - index.longest), index.longest) if text else ()
+            for item in index.ids:
+                own = impacts(items[item])
+                best = max((sum(own.get(w, 0) for w in set(text[s : s + 2 * index.longest])) for s in starts), default=0)
+                if best >= 0.7:
+                    expected[i, item, index.longest] = best
+    assert found.keys() == expected.keys() and len(found) > 10
+    assert all(found[key] == pytest.approx(expected[key]) for key in found)
+
+
+def test_long_pages_are_archived_in_segments(spark, scratch, monkeypatch):
+    folders = []
+    monkeypatch.setattr(warc, "new_folder", lambda df, name: folders.append(f"{scratch}/{name}") or folders[-1])
+    rows = [(1, "http://a/1", "<p>long</p>" * 5000), (2, "http://a/2", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: r.payload_bytes for r in warc.archived_pages(spark, scratch).collect()}
+    assert found == {1: 55_000, 2: 5}
+    archives = b"".join(gzip.decompress(f.read_bytes()) for f in pathlib.Path(folders[0]).glob("*.gz"))
+    assert archives.count(b"WARC-Type: continuation") == 3
+
+
 def test_archives_round_trip_in_segments(spark, scratch):
     html = ["<p>é</p>" * 200, None, "", "<p>é</p>" * 200, "WARC/1.1\r\n\r\n" * 40, "short"]
     rows = [(i, None if i == 5 else f"http://a/{i}\r\n", h) for i, h in enumerate(html)]
