@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mandicast.llm.arrays import pieces
 from mandicast.llm.storage import new_folder, saved
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 8192
 # Archives are read one at a time by a task.
 ARCHIVE_BYTES = 16 << 20
@@ -114,6 +114,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     Among pages with equal html of at least ``least_revisit`` bytes the one
     with the smallest ``page_id`` is stored; the others refer to it. Null html
     counts as empty. Rows without a ``page_id`` cannot be named and are left out.
+    Ids name the records, so they must differ between pages of more than one segment.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.filter("page_id is not null").select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"))
@@ -215,7 +216,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     archives = spark.read.format("binaryFile").load(path).select("content")
     schema = "record_id string, type string, uri string, digest string, refers_to string, complete boolean, payload binary"
-    return reassemble(archives.mapInArrow(_read_records, RECORD)).mapInArrow(_payload, schema)
+    records = saved(archives.mapInArrow(_read_records, RECORD), "warc-records")
+    return reassemble(records).mapInArrow(_payload, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
