@@ -6,8 +6,9 @@ a fingerprint, the number of documents and the keeping document for each slot.
 Documents never meet the lines themselves: they send hashes to the shards,
 which look them up in the arrays.
 
-A line that very many documents hold would send all its lookups to one shard.
-Such a shard is copied, and each document asks one of the copies.
+All lines of all documents are looked up, and a line that very many documents hold
+would send all its lookups to one shard. So shards are copied until no copy gets more
+than about as many lookups as it has room for lines, and each document asks one copy.
 """
 
 from __future__ import annotations
@@ -36,9 +37,8 @@ from mandicast.llm.storage import saved
 
 # Lines in one shard: its arrays take some tens of megabytes.
 SHARD_LINES = 1_000_000
-# A shard is copied once more for each such share of all lookups, so that there
-# are at most this many copies besides the shards themselves.
-MAX_COPIES = 10_000
+# What one copy of a shard answers.
+LOOKUPS = 500_000
 
 INDEX = "shard int, levels array<binary>, prints binary, n_docs binary, keepers binary"
 
@@ -143,16 +143,24 @@ def shared_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     """``(doc_id, line)``: hashes of the lines that each document has to drop."""
     lines = document_lines(docs, min_chars)
     counted = lines.groupBy("line", "print").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-    repeated = saved(counted.filter(F.col("n_docs") >= min_docs), "repeated-lines")
-    total, lookups = repeated.agg(F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0))).first()
-    n_shards = total // SHARD_LINES + 1
+    # All other lines become one row that says how many there are.
+    keys = [F.when(F.col("n_docs") >= min_docs, F.col(c)).alias(c) for c in ("line", "print")]
+    counted = counted.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+    counted = saved(counted, "repeated-lines")
+    repeated = counted.filter("line is not null")
+    n_repeated = repeated.count()
+    others = counted.filter("line is null").agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    n_shards = n_repeated // SHARD_LINES + 1
     shard = F.pmod("line", F.lit(n_shards)).cast("int").alias("shard")
-    hits = repeated.groupBy(shard).agg((F.sum("n_docs") / max(SHARD_LINES, lookups / MAX_COPIES)).cast("int").alias("more"))
-    copies = {r.shard: 1 + r.more for r in hits.filter("more > 0").collect()}
-    n_copies = F.lit(1)
+    # Lines that do not repeat are spread evenly by their hashes; the others may not be.
+    n_single = others // n_shards
+    hits = repeated.groupBy(shard).agg(((F.sum("n_docs") + n_single) / LOOKUPS).cast("int").alias("more"))
+    usual = 1 + n_single // LOOKUPS
+    copies = {r.shard: 1 + r.more for r in hits.filter(F.col("more") >= usual).collect()}
+    n_copies = F.lit(usual)
     if copies:
         by_shard = F.create_map(*[F.lit(x) for pair in copies.items() for x in pair])
-        n_copies = F.coalesce(by_shard[F.col("shard")], F.lit(1))
+        n_copies = F.coalesce(by_shard[F.col("shard")], n_copies)
 
     index = repeated.withColumn("shard", shard).groupBy("shard").applyInArrow(_build_shard, INDEX)
     index = index.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
@@ -163,11 +171,11 @@ def shared_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     return in_order.mapInArrow(_look_up, "doc_id bigint, line bigint")
 
 
-def _without_lines(min_chars: int):
+def _without_lines(min_chars: int, drop: str):
     def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> dict[str, object]:
         text, starts, ends = lines_of(data, offsets)
         own, one, _ = line_keys(data, starts, ends, min_chars)
-        lists = rows.column("_drop")
+        lists = rows.column(drop)
         owner = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
         shared = mix(pc.list_flatten(lists).to_numpy().view(np.uint64) ^ mix(owner))
         keep = np.ones(len(starts), bool)
@@ -203,12 +211,14 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     repeat a ``doc_id`` count as documents of their own, and lose or keep a
     line together.
     """
-    drops = shared_lines(docs, min_docs, min_chars).groupBy(F.col("doc_id").alias("_id"))
-    drops = drops.agg(F.collect_set("line").alias("_drop"))
-    joined = docs.join(drops, docs["doc_id"] == drops["_id"], "left").drop("_id")
-    joined = joined.withColumn("_drop", F.coalesce("_drop", F.array().cast("array<bigint>")))
+    # Columns of our own need names that no column of the documents bears.
+    own = "_" * (1 + max(map(len, docs.columns)))
+    drops = shared_lines(docs, min_docs, min_chars).groupBy(F.col("doc_id").alias(f"{own}id"))
+    drops = drops.agg(F.collect_set("line").alias(f"{own}drop"))
+    joined = docs.join(drops, docs["doc_id"] == drops[f"{own}id"], "left").drop(f"{own}id")
+    joined = joined.withColumn(f"{own}drop", F.coalesce(f"{own}drop", F.array().cast("array<bigint>")))
     fields = {"text": "string", "n_lines": "bigint", "n_dropped": "bigint"}
-    return with_text_columns(joined, fields, _without_lines(min_chars)).drop("_drop")
+    return with_text_columns(joined, fields, _without_lines(min_chars, f"{own}drop")).drop(f"{own}drop")
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,27 @@ def test_hot_lines_are_looked_up_in_copies_of_their_shard(spark, monkeypatch):
     assert kept.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] == 8
 
 
+@pytest.mark.parametrize("lookups", [line_dedup.LOOKUPS, 40])
+def test_shared_lines_match_brute_force(spark, monkeypatch, lookups):
+    monkeypatch.setattr(line_dedup, "LOOKUPS", lookups)
+    rnd = random.Random(12)
+    lines = [f"shared line of some length {i % 40}" for i in range(80)] + ["short", "", "  "]
+    texts = ["\n".join(rnd.choice([rnd.choice(lines), rnd.choice(lines).upper() + " ", f"a line of its own {rnd.random()}"])
+                       for _ in range(rnd.randint(1, 9))) for _ in range(120)]
+    key = lambda line: line.strip(" \t\n\r\x0b\x0c").lower()
+    holders = collections.defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    gone = lambda i, line: len(key(line)) >= 20 and len(holders[key(line)]) >= 3 and max(holders[key(line)]) != i
+    docs = table(spark, texts).withColumns({"_drop": F.lit(1), "_id": F.col("doc_id")})
+    for row in line_dedup.drop_shared_lines(docs).collect():
+        own = texts[row.doc_id].split("\n")
+        assert row.text == "\n".join(line for line in own if not gone(row.doc_id, line))
+        assert (row.n_lines, row.n_dropped) == (len(own), sum(gone(row.doc_id, line) for line in own))
+        assert (row["_drop"], row["_id"]) == (1, row.doc_id)
+
+
 def test_empty_tables_stay_empty(spark):
     none = table(spark, ["x"]).filter("doc_id < 0")
     assert repetition.repetition_rule(none).isEmpty()
