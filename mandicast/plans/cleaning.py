@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mandicast.config import CLEAN_CUTOFF, DEFAULT_LIST
-from mandicast.operators import audits, clean, repair
+from mandicast.operators import audits, clean, names, repair
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
 from mandicast.plans.reporting import log, log_table
@@ -67,6 +68,13 @@ def repair_unit_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.where("outcome != 'quarantined'").drop("outcome")
 
 
+def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported names most like the listed and forecast commodities that match no report."""
+    listed = inputs.watchlists(spark, data_dir).select(F.col("commodity").alias("name"))
+    forecast = inputs.forecasts(spark, data_dir).select(F.col("commodity").alias("name"))
+    return names.suggest_names(listed.unionByName(forecast), inputs.reports(spark, data_dir))
+
+
 def ingest_and_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest without failing on bad dates, write the reports and quarantine
     tables under the job folder and return the reports table as written."""

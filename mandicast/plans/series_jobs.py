@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mandicast.config import DEFAULT_LIST, MIN_DATES, PER_STATE
-from mandicast.operators import series
+from mandicast.operators import changes, series, trailing
 from mandicast.plans import inputs
 from mandicast.plans import sql_common as sc
 from mandicast.plans.sql_common import with_steps
+from mandicast.session import job_output_dir
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,25 @@ def market_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.market_price_premium(cleaned, series.daily_series(cleaned))
 
 
+def price_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the price level of each commodity shifted for good in a state, and how far."""
+    return changes.price_segments(state_daily_series(spark, data_dir), PER_STATE)
+
+
+def trailing_price_medians(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """The typical price of each commodity in the ``days`` before each of its dates.
+
+    Writes the sketches, which answer any other range without the reports.
+    """
+    reports = inputs.reports(spark, data_dir)
+    path = job_output_dir(spark, data_dir, "price-sketches")
+    trailing.price_sketches(reports).write.mode("overwrite").parquet(path)
+    dates = reports.where("commodity IS NOT NULL AND arrival_date IS NOT NULL").select("commodity", "arrival_date").distinct()
+    ranges = dates.withColumns({"first_date": F.date_sub("arrival_date", days), "last_date": F.date_sub("arrival_date", 1)})
+    found = trailing.medians_over(ranges, spark.read.parquet(path))
+    return found.select("commodity", "arrival_date", "median_approx", "n_prices")
+
+
 # Reference SQL: what the jobs above return, stated over the raw tables.
 
 DAILY_SERIES_SQL = with_steps(sc.TO_DAILY, "SELECT * FROM daily")

@@ -57,6 +57,7 @@ from mandicast.operators.features import (
     feature_matrix,
     leak_free_features,
     series_codes,
+    series_window,
     usable_column,
 )
 from mandicast.operators.joins import join_small, sized_broadcast
@@ -159,6 +160,10 @@ def write_split(spark: SparkSession, setup: TrainingSetup, paths: RunPaths) -> N
     if codes is None:
         codes = spark.read.parquet(paths.split).select(*setup.spec.keys, setup.spec.code).distinct()
     codes.write.mode("overwrite").parquet(paths.codes)
+    usable = spark.read.parquet(paths.split).groupBy("split").agg(
+        F.count_if("usable").alias("n_used"), F.count_if(~F.col("usable")).alias("n_dropped")
+    )
+    log_table("Rows used, and dropped for a null label or input", usable)
 
 
 def fit_models(spark: SparkSession, setup: TrainingSetup, paths: RunPaths, which: Sequence[str]) -> None:
@@ -476,6 +481,10 @@ def next_report_forecast(spark: SparkSession, data_dir: str, list_name: str = DE
     """
     paths = leak_free_run(spark, data_dir, list_name, params)
     daily = inputs.listed_daily(spark, data_dir, list_name)
+    # A last day without a price range takes the range last seen.
+    seen = F.when(F.col("min_price").isNotNull() & F.col("max_price").isNotNull(), F.struct("min_price", "max_price"))
+    daily = daily.withColumn("_seen", F.last(seen, ignorenulls=True).over(series_window()))
+    daily = daily.withColumns({c: F.col(f"_seen.{c}") for c in ("min_price", "max_price")}).drop("_seen")
     last = daily.groupBy("commodity").agg(F.max("arrival_date").alias("last_date"))
     future = last.select(
         "commodity",
