@@ -35,8 +35,11 @@ CASE
   ELSE concat(
     transform(filter(params, p -> p.required AND NOT map_contains_key(given, p.name)),
               p -> concat('missing ', p.name)),
+    transform(filter(params, p -> types[p.type] IS NULL), p -> concat('unknown type for ', p.name)),
     transform(filter(params, p -> map_contains_key(given, p.name)
-                AND NOT schema_of_variant(given[p.name]) RLIKE concat('^(', types[p.type], ')$')),
+                AND NOT schema_of_variant(given[p.name]) RLIKE concat('^(', types[p.type], ')$')
+                AND NOT (p.type = 'integer' AND schema_of_variant(given[p.name]) RLIKE '^(DOUBLE|FLOAT|DECIMAL.*)$'
+                         AND coalesce(try_cast(given[p.name] AS DOUBLE) % 1 = 0, false))),
               p -> concat('wrong type of ', p.name)),
     transform(array_sort(array_except(map_keys(given), params.name)), k -> concat('unexpected ', k)))
 END
@@ -70,9 +73,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``arguments`` and identifiers of other calls of the chat in ``needs``;
     ``results(conv_id, call_id, content)`` may come in any order;
     ``tools(name, params)`` lists ``(name, type, required)`` for each parameter,
-    with JSON Schema's type names.
+    with JSON Schema's type names. A number without a fraction is an integer, also
+    when written as 1.0; what stands inside an object or array is not checked.
 
-    ``problems`` is empty for a sound call. Arguments that are no JSON object,
+    ``problems`` is empty for a sound call. Types that JSON Schema does not have, arguments that are no JSON object,
     tools not listed, results that are missing or differ, and needs that are
     unknown or go in a circle (``step`` is then null) are named there. Repeated
     calls are each reported. Calls without an identifier have no result and no

@@ -91,6 +91,20 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert decontaminate.find_leaks(docs, questions.limit(0)).isEmpty()
 
 
+def test_argument_types(spark):
+    # Calls made up for the test.
+    calls = [(1, str(i), "t", text, None) for i, text in enumerate(['{"n": 1.0}', '{"n": 1.5}', '{"n": 3, "d": 5}', '{"n": "1"}', '{"n": 2e3}'])]
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, needs array<string>")
+    results = calls.select("conv_id", "call_id", F.lit("ok").alias("content"))
+    params = "name string, params array<struct<name:string,type:string,required:boolean>>"
+    tools = spark.createDataFrame([("t", [("n", "integer", True)])], params)
+    rows = {r.call_id: r.problems for r in link_tool_calls(calls, results, tools).collect()}
+    assert rows == {"0": [], "1": ["wrong type of n"], "2": ["unexpected d"], "3": ["wrong type of n"], "4": []}
+    tools = spark.createDataFrame([("t", [("n", "integer", True), ("d", "date-time", False)])], params)
+    rows = {r.call_id: r.problems for r in link_tool_calls(calls, results, tools).collect()}
+    assert rows["2"] == ["unknown type for d"]
+
+
 def test_short_answers_must_stand_with_their_question(spark):
     rnd = random.Random(9)
     words = lambda n: " ".join(f"w{rnd.randint(0, 3000)}" for _ in range(n))
