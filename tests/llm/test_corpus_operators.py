@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mandicast.llm import decontaminate, language, near_dup, shuffle, warc
 from mandicast.llm.arrays import text_buffers
 from mandicast.llm.components import connected
-from mandicast.llm.tool_calls import link_tool_calls
+from mandicast.llm.tool_calls import link_tool_calls, steps
 
 
 def table(spark, texts):
@@ -234,3 +234,43 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [rows[x].problems for x in "abc"] == [[], ["missing b"], ["wrong type of b", "unexpected q"]]
     assert rows["d"].problems == ["unknown tool", "results differ", "cannot be ordered"]
     assert "needs an unknown call" in rows["e"].problems and "no result" in rows["e"].problems
+
+
+def test_arguments_are_checked_inside_objects_and_arrays(spark):
+    # Calls made up for the test.
+    arguments = {
+        '{"place": {"city": "Pune"}, "days": [1, 2.0], "unit": "kg"}': [],
+        '{"place": {"city": 5, "zip": 1}, "days": [1, "x"]}': ["wrong type of place/city", "wrong type of days/*", "unexpected place/zip"],
+        '{"place": {}, "days": [], "unit": "lb"}': ["missing place/city", "missing days/*", "value not allowed for unit"],
+        '{"place": "Pune", "free": {"any": [1]}, "spots": [{"x": 1}, {"y": 2}]}': [
+            "missing spots/*/x", "wrong type of place", "unexpected spots/*/y"],
+        '{"days": null}': ["missing place", "wrong type of days"],
+    }
+    params = [("place", "object", True, None), ("place/city", "string", True, None), ("days", "array", False, None),
+              ("days/*", "integer", True, None), ("unit", "string", False, ["kg", "t"]), ("free", "object", False, None),
+              ("spots", "array", False, None), ("spots/*", "object", False, None), ("spots/*/x", "integer", True, None)]
+    fields = "struct<name:string,type:string,required:boolean,allowed:array<string>>"
+    tools = spark.createDataFrame([("t", params)], f"name string, params array<{fields}>")
+    calls = [(1, str(i), "t", text, None) for i, text in enumerate(arguments)]
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, needs array<string>")
+    results = calls.selectExpr("conv_id", "call_id", "'ok' as content")
+    rows = {int(r.call_id): r.problems for r in link_tool_calls(calls, results, tools).collect()}
+    assert [rows[i] for i in range(len(arguments))] == list(arguments.values())
+
+
+def test_steps_match_longest_paths(spark):
+    # Calls made up for the test, some in circles.
+    rnd = random.Random(12)
+    rows = []
+    for chat in range(30):
+        for i in range(12):
+            pool = range(12) if rnd.random() < 0.05 else range(i)
+            rows.append((chat, str(i), [str(rnd.choice(pool)) for _ in range(rnd.randint(0, 3)) if len(pool)]))
+    found = {}
+    for _ in range(13):
+        for chat, call, needs in rows:
+            if all((chat, n) in found for n in needs):
+                found[chat, call] = 1 + max((found[chat, n] for n in needs), default=-1)
+    table = spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")
+    assert {(r.conv_id, r.call_id): r.step for r in steps(table).collect()} == found
+    assert steps(table.limit(0)).count() == 0
