@@ -44,7 +44,11 @@ PIECE_END_BYTES, PIECE_BYTES = 8, 32
 SORTED_BYTES = 1 << 20
 SORTED_PHRASES = 10_000
 
-PHRASES = "trigger bigint, phrase bigint, key bigint, start int, windows int"
+# A text is known by two independent hashes: one alone would clash among some
+# billion documents.
+KEY = ["key", "key_tie"]
+KEY_TYPES = "key bigint, key_tie int"
+PHRASES = f"trigger bigint, phrase bigint, {KEY_TYPES}, start int, windows int"
 
 
 def phrases_of(
@@ -77,7 +81,7 @@ def phrases_of(
 
 
 def document_phrases(keyed: DataFrame, length: int) -> DataFrame:
-    """The phrases of ``keyed(key, text)``, with their place and number of windows."""
+    """The phrases of ``keyed(key, key_tie, text)``, with their place and number of windows."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in PHRASES.split(", ")]
@@ -86,10 +90,11 @@ def document_phrases(keyed: DataFrame, length: int) -> DataFrame:
                 first, last, trigger, phrase = phrases_of(data, offsets, length)
                 text = np.searchsorted(offsets, first, "right") - 1
                 columns = [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64))]
-                columns += [rows.column(0).take(pa.array(text)), pa.array((first - offsets[text]).astype(np.int32))]
+                columns += [rows.column(c).take(pa.array(text)) for c in KEY]
+                columns.append(pa.array((first - offsets[text]).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*columns, pa.array((last - first).astype(np.int32))], names)
 
-    return keyed.select("key", "text").mapInArrow(over, PHRASES)
+    return keyed.select(*KEY, "text").mapInArrow(over, PHRASES)
 
 
 def corpus_order(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,10 +159,12 @@ def _sorted_phrases(length: int):
         data, offsets = text_buffers(_as_text(column))
         first, last = runs(repeated_windows(data, offsets, length), offsets)
         phrase = np.searchsorted(offsets, first, "right") - 1
-        rows = table.select(["key", "start", "copies"]).take(pa.array(phrase))
+        rows = table.select([*KEY, "start", "copies"]).take(pa.array(phrase))
         start = rows["start"].to_numpy() + first - offsets[phrase]
-        columns = [rows["key"].combine_chunks(), pa.array(start.astype(np.int32)), pa.array((last - first).astype(np.int32))]
-        return pa.RecordBatch.from_arrays(columns, ["key", "start", "windows"]).filter(pc.equal(rows["copies"].combine_chunks(), 1))
+        columns = [rows[c].combine_chunks() for c in KEY]
+        columns += [pa.array(start.astype(np.int32)), pa.array((last - first).astype(np.int32))]
+        single = pc.equal(rows["copies"].combine_chunks(), 1)
+        return pa.RecordBatch.from_arrays(columns, [*KEY, "start", "windows"]).filter(single)
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -198,9 +205,10 @@ def _counted_windows(length: int):
                 hashes = window_hashes(prefix_hashes(np.frombuffer(row["bytes"], np.uint8)), length)
                 n = len(hashes)
                 places = pa.array(np.arange(row["start"], row["start"] + n, dtype=np.int32))
-                columns = [pa.array([row["key"]] * n, pa.int64()), places, pa.array(hashes.view(np.int64))]
+                columns = [pa.array([row["key"]] * n, pa.int64()), pa.array([row["key_tie"]] * n, pa.int32())]
+                columns += [places, pa.array(hashes.view(np.int64))]
                 columns.append(pa.array([row["copies"]] * n, pa.int64()))
-                yield pa.RecordBatch.from_arrays(columns, ["key", "start", "hash", "copies"])
+                yield pa.RecordBatch.from_arrays(columns, [*KEY, "start", "hash", "copies"])
 
     return over
 
@@ -216,21 +224,21 @@ def _cut_phrases(length: int):
                 names = ["trigger", "copies", "rivals", "start", "bytes"]
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
                 columns = [pa.array([w[c] for w in wanted], t) for c, t in zip(names, types)]
-                keys = pa.array([batch.column("key")[i].as_py()] * len(wanted), pa.int64())
-                yield pa.RecordBatch.from_arrays([keys, *columns], ["key", *names])
+                keys = [batch.column(c).take(pa.array([i] * len(wanted), pa.int64())) for c in KEY]
+                yield pa.RecordBatch.from_arrays([*keys, *columns], [*KEY, *names])
 
     return over
 
 
 def repeated_stretches(keyed: DataFrame, length: int, sorted_phrases: int = SORTED_PHRASES) -> DataFrame:
-    """``(key, start, windows)``: where windows start that occur elsewhere too."""
+    """``(key, key_tie, start, windows)``: where windows start that occur elsewhere too."""
     phrases = document_phrases(keyed, length)
     triggers = phrases.groupBy(F.col("trigger").alias("_t")).agg(
         F.count("*").alias("_n"), F.min("phrase").alias("_low"), F.max("phrase").alias("_high")
     )
     shared = phrases.join(triggers.filter("_n > 1"), F.col("trigger") == F.col("_t"))
     shared = saved(shared.select(*phrases.columns, (F.col("_low") == F.col("_high")).alias("alike")), "phrases")
-    place = ["key", "start", "windows"]
+    place = [*KEY, "start", "windows"]
 
     partly = shared.filter("not alike")
     distinct = partly.groupBy("trigger", "phrase").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("_p"))
@@ -238,24 +246,24 @@ def repeated_stretches(keyed: DataFrame, length: int, sorted_phrases: int = SORT
     copied = partly.join(distinct.filter("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
 
     rivals = distinct.groupBy("trigger").agg(F.count("*").alias("rivals"))
-    wanted = distinct.join(rivals, "trigger").groupBy("key")
+    wanted = distinct.join(rivals, "trigger").groupBy(*KEY)
     wanted = wanted.agg(F.collect_list(F.struct("trigger", "copies", "rivals", "start", "windows")).alias("wanted"))
-    schema = "key bigint, trigger bigint, copies bigint, rivals bigint, start int, bytes binary"
-    cut = saved(keyed.join(wanted, "key").mapInArrow(_cut_phrases(length), schema), "phrase-texts")
+    schema = f"{KEY_TYPES}, trigger bigint, copies bigint, rivals bigint, start int, bytes binary"
+    cut = saved(keyed.join(wanted, KEY).mapInArrow(_cut_phrases(length), schema), "phrase-texts")
 
     few = cut.filter(F.col("rivals") <= sorted_phrases).repartition("trigger").sortWithinPartitions("trigger")
-    in_order = few.mapInArrow(_sorted_phrases(length), "key bigint, start int, windows int")
+    in_order = few.mapInArrow(_sorted_phrases(length), f"{KEY_TYPES}, start int, windows int")
     windows = cut.filter(F.col("rivals") > sorted_phrases)
-    windows = windows.mapInArrow(_counted_windows(length), "key bigint, start int, hash bigint, copies bigint")
+    windows = windows.mapInArrow(_counted_windows(length), f"{KEY_TYPES}, start int, hash bigint, copies bigint")
     twice = windows.groupBy("hash").agg(F.count("*").alias("_n")).filter("_n > 1")
-    counted = windows.filter("copies = 1").join(twice, "hash", "left_semi").select("key", "start", F.lit(1).alias("windows"))
+    counted = windows.filter("copies = 1").join(twice, "hash", "left_semi").select(*KEY, "start", F.lit(1).alias("windows"))
     whole = shared.filter("alike").select(*place).union(copied.select(*place))
     return whole.union(in_order).union(counted)
 
 
-def _without_stretches(length: int):
+def _without_stretches(length: int, spans_column: str):
     def compute(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> dict[str, object]:
-        lists = rows.column("_spans")
+        lists = rows.column(spans_column)
         owner = pc.list_parent_indices(lists).to_numpy()
         spans = pc.list_flatten(lists)
         start, windows = (pc.struct_field(spans, k).to_numpy().astype(np.int64) for k in ("start", "windows"))
@@ -286,14 +294,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, sorted_phrases: int = SOR
     stretches), replacing columns of those names. Null texts count as empty.
     Repeated rows are copies of each other, whatever their ``doc_id``.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col("_key").alias("key"), "text").filter(F.octet_length("text") >= length)
-    stretches = repeated_stretches(texts, length, sorted_phrases).groupBy(F.col("key").alias("_k"))
-    stretches = stretches.agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    joined = keyed.join(stretches, F.col("_key") == F.col("_k"), "left").drop("_key", "_k")
-    joined = joined.withColumn("_spans", F.coalesce("_spans", F.expr("cast(array() as array<struct<start:int,windows:int>>)")))
+    # Columns of our own need names that no column of the documents bears.
+    own = "_" * (1 + max(map(len, docs.columns)))
+    spans, keys = f"{own}spans", [f"{own}{c}" for c in KEY]
+    keyed = docs.withColumns(dict(zip(keys, [F.xxhash64("doc_id", "text"), F.hash("doc_id", "text")])))
+    texts = keyed.select(*[F.col(k).alias(c) for k, c in zip(keys, KEY)], "text")
+    stretches = repeated_stretches(texts.filter(F.octet_length("text") >= length), length, sorted_phrases)
+    stretches = stretches.groupBy(*[F.col(c).alias(k) for k, c in zip(keys, KEY)])
+    stretches = stretches.agg(F.collect_list(F.struct("start", "windows")).alias(spans))
+    joined = keyed.join(stretches, keys, "left").drop(*keys)
+    none = F.expr("cast(array() as array<struct<start:int,windows:int>>)")
+    joined = joined.withColumn(spans, F.coalesce(spans, none))
     fields = {"kept": "binary", "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint"}
-    return with_text_columns(joined, fields, _without_stretches(length)).drop("_spans")
+    return with_text_columns(joined, fields, _without_stretches(length, spans)).drop(spans)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

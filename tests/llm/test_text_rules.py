@@ -130,8 +130,10 @@ def test_repeated_passages_match_brute_force(spark, sorted_phrases):
     data = [(t or "").encode() for t in texts]
     for b in data:
         count.update(b[i : i + length] for i in range(len(b) - length + 1))
-    docs = table(spark, texts).withColumn("n_spans", F.lit(None))
+    clashing = ["n_spans", "key", "_key", "_k", "_spans"]
+    docs = table(spark, texts).withColumns({c: F.lit(5) for c in clashing})
     for row in repeated_spans.remove_repeats(docs, length, sorted_phrases).collect():
+        assert (row.key, row._key, row._k, row._spans) == (5, 5, 5, 5)
         b = data[row.doc_id]
         gone = {j for i in range(len(b) - length + 1) if count[b[i : i + length]] > 1 for j in range(i, i + length)}
         assert bytes(row.kept) == bytes(x for i, x in enumerate(b) if i not in gone)
