@@ -79,3 +79,19 @@ def test_constant_labels_and_few_rows(spark, train):
     assert len(set(few.predict(made_up_rows()[0]))) == 1
     with pytest.raises(ValueError):
         fit_leafwise(train.limit(0), INPUTS, "y", ["id"])
+
+
+def test_rounds_over_few_rows_need_no_jobs_of_their_own(spark, train):
+    spark.sparkContext.setJobGroup("few-rows", "boosting over few rows")
+    try:
+        fit_leafwise(train, INPUTS, "y", ["id"], LeafwiseParams(rounds=60))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-rows")) < 30
+
+
+def test_errors_by_round_are_those_of_the_forecasts(train):
+    model = fit_leafwise(train, INPUTS, "y", ["id"], LeafwiseParams(rounds=4))
+    x, y = made_up_rows()
+    errors = model.errors_by_round(train, "y")
+    assert len(errors) == 4 and errors[-1] == pytest.approx(np.abs(y - model.predict(x)).mean())
