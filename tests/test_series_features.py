@@ -102,3 +102,18 @@ def test_spike_labels_use_next_daily_row(spark):
     assert got[1] == (100.0, 120.0, True)
     assert got[3] == (0.0, 50.0, None)
     assert got[-1] == (50.0, None, None)
+
+
+def test_market_sketches_are_close_and_count_empty_names(spark):
+    from mandicast.operators.series import approx_markets_reporting
+
+    # Made-up markets: one day with many, one with few, one without any.
+    lines = spark.range(9000).selectExpr(
+        "'Onion' AS commodity", "IF(id < 8990, DATE'2024-01-01', IF(id < 8997, DATE'2024-01-02', DATE'2024-01-03')) AS arrival_date",
+        "CASE WHEN id = 8990 THEN '' WHEN id < 8997 THEN concat('M', id % 5000) END AS market")
+    found = approx_markets_reporting(lines)
+    many, few, none = (tuple(r)[2:] for r in found.orderBy("arrival_date").collect())
+    assert abs(many[0] - 5000) <= 250 and many[1] == 8990
+    assert few == (7, 7) and none == (0, 3)
+    # Memory follows the markets of a day: no register is set aside before one reports.
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
