@@ -6,7 +6,8 @@ import logging
 import pytest
 
 from mandicast.config import BoostParams, ForestParams, ModelParams
-from mandicast.plans import training
+from mandicast.operators import clean
+from mandicast.plans import backtest, inputs, training
 from mandicast.sources.reports import RAW_SCHEMA
 
 PARAMS = ModelParams(forest=ForestParams(num_trees=3, max_depth=3), boost=BoostParams(max_iter=3, max_depth=2))
@@ -76,3 +77,15 @@ def test_report_logs_the_errors_by_model(spark, data_dir, caplog, monkeypatch):
         rows = training.forecast_report(spark, data_dir).count()
     assert rows == training.read_predictions_csv(spark, run.predictions).count()
     assert "Random Forest" in caplog.text
+
+
+def test_training_tables_are_split_without_reading_the_reports_again(spark, data_dir):
+    setups = [training._listed_setup(spark, data_dir, "default")().split, training.leak_free_setup(spark, data_dir).split,
+              backtest.eligible_split(spark, data_dir), backtest.state_split(spark, data_dir)]
+    assert [split.inputFiles() for split in setups] == [[]] * 4
+
+
+def test_a_list_is_cleaned_with_the_medians_of_all_reports(spark, data_dir):
+    cleaned = clean.filter_series_allowlist(inputs.cleaned_reports(spark, data_dir), inputs.watchlists(spark, data_dir))
+    listed = inputs.listed_reports(spark, data_dir)
+    assert listed.count() and not listed.exceptAll(cleaned).count() and not cleaned.exceptAll(listed).count()
