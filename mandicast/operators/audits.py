@@ -160,11 +160,12 @@ def latest_report_versions(reports: DataFrame) -> DataFrame:
 
     The latest ``received_at`` wins, then the greater ``batch_id``, then the
     greater modal, max and min price with nulls lowest, so exact repeats
-    collapse to one row. The choice is a ``max`` over an ordered struct,
-    which combines partially before the shuffle.
+    collapse to one row. The choice is a ``max`` over an ordered struct, for
+    which Spark sorts the rows. Few keys repeat, so they are dealt by key first:
+    a task then sorts one shuffle partition instead of all it read.
     """
     version = F.struct("received_at", "batch_id", "modal_price", "max_price", "min_price")
-    return reports.groupBy(*REPORT_KEY).agg(F.max(version).alias("_v")).select(
+    return reports.repartition(*REPORT_KEY).groupBy(*REPORT_KEY).agg(F.max(version).alias("_v")).select(
         *REPORT_KEY,
         "_v.batch_id",
         "_v.received_at",
@@ -190,14 +191,15 @@ def merge_report_versions(spark, incoming: DataFrame, path: str, replace: bool =
     The table is partitioned by report month. A merge reads only the months
     the incoming lines touch (named in the scan's partition filter),
     keeps the latest version per key over old and new rows, and rewrites
-    just those months with dynamic partition overwrite. The merged rows are
-    checkpointed first, so the months being replaced are no longer read
-    while they are written. Merging the same lines twice changes nothing.
+    just those months with dynamic partition overwrite. Where there is a table,
+    the merged rows are checkpointed first, so the months being replaced are no
+    longer read while they are written. Merging the same lines twice changes nothing.
     ``replace`` starts the table afresh from ``incoming``.
     """
     month = F.trunc("arrival_date", "month")
     incoming = incoming.select(*[F.col(c) for c in incoming.columns])
-    if replace or not _table_exists(spark, path):
+    exists = _table_exists(spark, path)
+    if replace or not exists:
         merged = latest_report_versions(incoming)
         mode_option = "static"
     else:
@@ -210,7 +212,9 @@ def merge_report_versions(spark, incoming: DataFrame, path: str, replace: bool =
             current.unionByName(incoming.select(*current.columns))
         )
         mode_option = "dynamic"
-    merged = merged.withColumn("report_month", month).checkpoint()
+    merged = merged.withColumn("report_month", month)
+    if exists:
+        merged = merged.checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", mode_option)
