@@ -3,6 +3,7 @@
 from mandicast.functions.dates import (
     date_status,
     is_blank_text,
+    is_invalid_date,
     parse_report_date,
 )
 from mandicast.functions.errors import (
@@ -17,6 +18,7 @@ __all__ = [
     "calendar_columns",
     "date_status",
     "is_blank_text",
+    "is_invalid_date",
     "parse_report_date",
     "percentage_error",
     "squared_error",

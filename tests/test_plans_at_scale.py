@@ -3,6 +3,7 @@
 from helpers import raw_rows
 from mandicast.operators.audits import latest_report_versions
 from mandicast.sources.reports import ingest_reports
+from mandicast.streaming import jobs
 
 
 def _plan(df):
@@ -18,3 +19,25 @@ def test_versions_are_sorted_after_they_are_dealt_by_key(spark):
     plan = _plan(latest_report_versions(_reports(spark)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("partial_max") < plan.index("Exchange hashpartitioning")
+
+
+def test_kept_and_quarantined_reports_stream_at_the_same_time(spark, scratch, monkeypatch):
+    raw_rows(spark, [{"arrival_date": t} for t in ("1-1-2024", "31-2-2024")]).write.parquet(f"{scratch}/in")
+    steps, start = [], jobs._start
+
+    class Watched:
+        def __init__(self, query):
+            self.query = query
+
+        def awaitTermination(self, timeout=None):
+            steps.append("wait")
+            return self.query.awaitTermination(timeout)
+
+    def watched_start(*args):
+        steps.append("start")
+        return Watched(start(*args))
+
+    monkeypatch.setattr(jobs, "_start", watched_start)
+    jobs.ingest_stream(spark, f"{scratch}/in", f"{scratch}/r", f"{scratch}/q", f"{scratch}/c")
+    assert steps == ["start", "start", "wait", "wait"]
+    assert spark.read.parquet(f"{scratch}/r").count() == spark.read.parquet(f"{scratch}/q").count() == 1
