@@ -50,7 +50,7 @@ def repair_unit_mixups(reports: DataFrame) -> DataFrame:
     """
     flagged = flag_outliers(reports, series_median(reports))
     outlier = F.col("outlier_side").isNotNull()
-    daily = daily_series(flagged.where(~outlier))
+    daily = daily_series(flagged.where(~outlier), count_markets=False)
     wanted = flagged.where(outlier & F.col("arrival_date").isNotNull())
     placed = join_small(flagged, nearest_prices(wanted, daily), ["commodity", "arrival_date"], "left")
     low, high = (F.col("national_price") * share for share in NEAR)

@@ -57,15 +57,17 @@ def ingest_csv(
 def repair_unit_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports with prices in the wrong unit corrected; ``factor`` is 1 where none was.
 
-    Writes all reports by outcome, those that no factor repairs under
-    ``outcome=quarantined``, and logs how many there are of each.
+    Writes the kept and repaired reports, and those that no factor repairs to a
+    quarantine table, and logs how many there are of each outcome. Two writes
+    need no sort by outcome, which would take all reports to memory or disk.
     """
     path = job_output_dir(spark, data_dir, "repaired-reports")
     repaired = repair.repair_unit_mixups(inputs.reports(spark, data_dir))
-    repaired.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = spark.read.schema(repaired.schema).parquet(path)
+    repaired.where("outcome != 'quarantined'").write.mode("overwrite").parquet(f"{path}/reports")
+    repaired.where("outcome = 'quarantined'").write.mode("overwrite").parquet(f"{path}/quarantine")
+    written = spark.read.schema(repaired.schema).parquet(f"{path}/reports", f"{path}/quarantine")
     log_table("Reports by outcome", written.groupBy("outcome").count())
-    return written.where("outcome != 'quarantined'").drop("outcome")
+    return spark.read.schema(repaired.schema).parquet(f"{path}/reports").drop("outcome")
 
 
 def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

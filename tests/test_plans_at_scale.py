@@ -1,7 +1,9 @@
 """What tasks exchange and hold, which decides how jobs do on large tables."""
 
-from helpers import raw_rows
+from helpers import D, raw_rows
 from mandicast.operators.audits import latest_report_versions
+from mandicast.operators.repair import repair_unit_mixups
+from mandicast.operators.series import daily_series
 from mandicast.sources.reports import ingest_reports
 from mandicast.streaming import jobs
 
@@ -21,6 +23,20 @@ def test_versions_are_sorted_after_they_are_dealt_by_key(spark):
     assert plan.index("partial_max") < plan.index("Exchange hashpartitioning")
 
 
+def test_repair_exchanges_days_not_markets(spark):
+    repaired = repair_unit_mixups(_reports(spark))
+    exchanges = [line for line in _plan(repaired).splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in exchanges if "market" in line]
+    assert sorted(r["factor"] for r in repaired.collect()) == [1.0, 1.0, 100.0]
+
+
+def test_days_have_the_same_prices_without_counting_markets(spark):
+    reports = _reports(spark, (100.0, None, 103.0))
+    counted, plain = daily_series(reports).first(), daily_series(reports, count_markets=False).first()
+    assert "n_markets_reporting" not in plain
+    assert plain["arrival_date"] == D(2024, 1, 1) and plain["modal_price"] == counted["modal_price"] == 101.5
+
+
 def test_kept_and_quarantined_reports_stream_at_the_same_time(spark, scratch, monkeypatch):
     raw_rows(spark, [{"arrival_date": t} for t in ("1-1-2024", "31-2-2024")]).write.parquet(f"{scratch}/in")
     steps, start = [], jobs._start
