price_change_points: exchange days instead of markets

Symptom: over 0.10 GB (6.09 million reports), the query wrote 421 MB of shuffle data and took 1,138 CPU seconds a GB.
Evidence: 216 MB were sums per market and day and 91 MB their sums per day; they serve the number of markets reporting, which price levels never use.
Fix: let state_daily_series leave out the market count, as daily_series can, so that each task sums its reports straight into days.
Effect: at 1 GB of input CPU 1012 -> 778 s, shuffle 3.25 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.59 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 3842 -> 2544 s, shuffle 18.87 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.48 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 1004 -> 634 s, shuffle 3.17 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.59 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -186,9 +186,9 @@ def regional_coverage(
     )
 
 
-def state_daily_series(reports: DataFrame) -> DataFrame:
-    """Daily series per (commodity, state)."""
-    return daily_series(reports, SeriesSpec(keys=("commodity", "state")))
+def state_daily_series(reports: DataFrame, count_markets: bool = True) -> DataFrame:
+    """Daily series per (commodity, state); ``count_markets`` as in :func:`daily_series`."""
+    return daily_series(reports, SeriesSpec(keys=("commodity", "state")), count_markets)
 
 
 def volatility_ranking(daily: DataFrame, spec: SeriesSpec = NATIONAL) -> DataFrame:

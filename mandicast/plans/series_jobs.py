@@ -22,8 +22,8 @@ def daily_series_listed(spark: SparkSession, data_dir: str, list_name: str = DEF
     return inputs.listed_daily(spark, data_dir, list_name)
 
 
-def state_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.state_daily_series(inputs.cleaned_reports(spark, data_dir))
+def state_daily_series(spark: SparkSession, data_dir: str, count_markets: bool = True) -> DataFrame:
+    return series.state_daily_series(inputs.cleaned_reports(spark, data_dir), count_markets)
 
 
 def markets_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def market_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the price level of each commodity shifted for good in a state, and how far."""
-    return changes.price_segments(state_daily_series(spark, data_dir), PER_STATE)
+    return changes.price_segments(state_daily_series(spark, data_dir, count_markets=False), PER_STATE)
 
 
 def trailing_price_medians(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:

@@ -4,6 +4,7 @@ from helpers import D, raw_rows
 from mandicast.operators.audits import latest_report_versions
 from mandicast.operators.repair import repair_unit_mixups
 from mandicast.operators.series import daily_series
+from mandicast.plans import series_jobs
 from mandicast.sources.reports import ingest_reports
 from mandicast.streaming import jobs
 
@@ -37,6 +38,18 @@ def test_days_have_the_same_prices_without_counting_markets(spark):
     assert plain["arrival_date"] == D(2024, 1, 1) and plain["modal_price"] == counted["modal_price"] == 101.5
 
 
+def test_price_shifts_exchange_days_not_markets(spark, scratch):
+    odd = [{"state": None}, {"commodity": None}, {"arrival_date": None}, {"modal_price": None}, {"state": ""}, {"market": None}]
+    rows = [{"arrival_date": "1-1-2024", "modal_price": 100.0} | r for r in [{}, {}, *odd]]
+    raw_rows(spark, rows).write.parquet(f"{scratch}/price_reports.parquet")
+    found = series_jobs.price_change_points(spark, scratch)
+    exchanges = [line for line in _plan(found).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "market" in line]
+    assert sorted((r.commodity, r.state, r.n_dates, round(r.price_level, 6)) for r in found.collect()) == [
+        ("Onion", "", 1, 100.0), ("Onion", "S", 1, 100.0)
+    ]
+
+
 def test_kept_and_quarantined_reports_stream_at_the_same_time(spark, scratch, monkeypatch):
     raw_rows(spark, [{"arrival_date": t} for t in ("1-1-2024", "31-2-2024")]).write.parquet(f"{scratch}/in")
     steps, start = [], jobs._start
